@@ -234,3 +234,10 @@ SELECT workspace_id, strftime(ts, '%Y-%m-%d') AS day,
        count(DISTINCT artifact_id) AS approx_artifacts, count(DISTINCT user_id) AS approx_users
 FROM audit_records GROUP BY 1, 2
 """
+
+EDIT_DOCUMENTS_ALL_TIME_SQL = f"""
+SELECT workspace_id, user_id, field_id, ts, count(DISTINCT artifact_id) AS documents
+FROM {_MENTIONS.format(extra="")}
+WHERE field_id IS NOT NULL
+GROUP BY workspace_id, user_id, field_id, ts
+"""

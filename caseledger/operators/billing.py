@@ -408,3 +408,21 @@ def _wide_sql(months: Sequence[str]) -> str:
 
 
 LEDGER_WIDE_SQL = _wide_sql(config.DEFAULT_WIDE_MONTHS)
+
+# Per calendar month over all time, as the continuously maintained feeds report them.
+
+MONTHLY_PEAKS_SQL = f"""
+SELECT workspace_id, strftime(ts, '%Y-%m') AS billing_month, {_gb_sql('max(billable_bytes)')} AS peak_gb
+FROM workspace_stats GROUP BY 1, 2
+"""
+
+MONTHLY_IMAGED_PAGES_SQL = f"""
+SELECT d.workspace_id, e.billing_month, CAST(sum(d.image_count) AS BIGINT) AS page_count
+FROM docs d
+JOIN (SELECT DISTINCT workspace_id, artifact_id, strftime(ts, '%Y-%m') AS billing_month
+      FROM audit_records WHERE action = 13) e
+  ON e.workspace_id = d.workspace_id AND e.artifact_id = d.artifact_id
+WHERE d.image_count IS NOT NULL AND d.processing_file_id IS NOT NULL
+  AND d.workspace_id IN ({_apps_sql('Processing')})
+GROUP BY d.workspace_id, e.billing_month
+"""

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
     "workspaces": (
@@ -77,12 +76,30 @@ SCHEMAS: dict[str, str] = {
 TABLE_NAMES = tuple(SCHEMAS)
 
 
-def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS[name])
+def schema_of(name: str) -> str:
+    """Declared schema of a table, as DDL."""
+    return SCHEMAS[name]
+
+
+def _top_level_fields(ddl: str) -> list[str]:
+    fields, depth, current = [], 0, []
+    for ch in ddl:
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        if ch == "," and depth == 0:
+            fields.append("".join(current).strip())
+            current = []
+        else:
+            current.append(ch)
+    fields.append("".join(current).strip())
+    return fields
 
 
 def columns_of(name: str) -> list[str]:
-    return schema_of(name).fieldNames()
+    """Column names of a table, in declared order."""
+    return [field.split()[0] for field in _top_level_fields(SCHEMAS[name])]
 
 
 def table_path(root: str, name: str) -> str:
