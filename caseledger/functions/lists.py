@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from caseledger.functions.text import col
 
 
-def sorted_join(value: str | Column, sep: str) -> Column:
+def sorted_join(value: str | Column, sep: str, window: WindowSpec | None = None) -> Column:
     """Aggregate: the group's non-NULL values sorted ignoring case, ties by exact text,
     joined with ``sep``. Repeated values stay. NULL when the group has no value.
 
+    With ``window`` the same list is computed over the window's partition and attached
+    to every row of it.
+
     The list lives in one task per group, so use it only on groups with a natural bound
     (one family, one document, one workspace's users).
     """
     v = col(value)
     items = F.collect_list(F.when(v.isNotNull(), F.struct(F.lower(v).alias("k"), v.alias("v"))))
+    if window is not None:
+        items = items.over(window)
     ordered = F.transform(F.array_sort(items), lambda s: s["v"])
     return F.when(F.size(items) > 0, F.array_join(ordered, sep))

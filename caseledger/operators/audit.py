@@ -152,11 +152,26 @@ def choice_history(changes: DataFrame, artifacts: DataFrame) -> DataFrame:
     return named.orderBy(F.col("ts").desc(), "workspace_id", "record_id")
 
 
-def daily_activity_approx(audit: DataFrame, rsd: float = config.APPROX_RSD) -> DataFrame:
-    """Estimated distinct documents and users per workspace and day (HyperLogLog++)."""
-    return audit.groupBy("workspace_id", F.date_format("ts", "yyyy-MM-dd").alias("day")).agg(
-        F.approx_count_distinct("artifact_id", rsd).cast("double").alias("approx_artifacts"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"),
+def daily_activity_approx(audit: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct documents and users per workspace and day, as doubles for monitoring.
+
+    With ``rsd`` the counts are HyperLogLog++ estimates of that relative standard
+    deviation. Without it (the default) they are counted exactly in two stages: distinct
+    ``(workspace, day, id)`` keys are reduced map-side and shuffled on all three columns,
+    so a busy workspace-day is spread over many tasks, then counted per group. Groups
+    are many and mostly small, so shipping the distinct keys costs less than a
+    fixed-size sketch per group from every task, and the result is always within any
+    error bound.
+    """
+    day = F.date_format("ts", "yyyy-MM-dd").alias("day")
+    if rsd is None:
+        artifacts, users = F.countDistinct("artifact_id"), F.countDistinct("user_id")
+    else:
+        artifacts = F.approx_count_distinct("artifact_id", rsd)
+        users = F.approx_count_distinct("user_id", rsd)
+    return audit.groupBy("workspace_id", day).agg(
+        artifacts.cast("double").alias("approx_artifacts"),
+        users.cast("double").alias("approx_users"),
     )
 
 

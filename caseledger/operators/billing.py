@@ -9,9 +9,9 @@ size is below the broadcast threshold, and shuffle otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseledger import config
@@ -58,153 +58,238 @@ def storage_peaks(stats: DataFrame, ledger: DataFrame, period: Period) -> DataFr
     )
 
 
-def billable_storage(stats: DataFrame, ledger: DataFrame, month: str, period: Period) -> DataFrame:
-    """The month's ``billable_gb``: the period's peak, for month rows without an archive size."""
+# Meters over labelled billing periods. ``periods`` maps a billing month label to its
+# inclusive period; every meter returns one row per (workspace_id, billing_month), so a
+# run over several months scans each large table once. The single-period functions below
+# are these with one label.
+
+Periods = Mapping[str, Period]
+
+
+def _label(ts: str, periods: Periods) -> Column:
+    """The billing month whose period holds ``ts``; NULL outside every period."""
+    label = None
+    for month, period in periods.items():
+        cond = in_period(ts, period)
+        label = F.when(cond, F.lit(month)) if label is None else label.when(cond, F.lit(month))
+    return label
+
+
+def _in_span(ts: str, periods: Periods) -> Column:
+    """One range over all periods, so the filter reaches the Parquet scan."""
+    start = min(p.start for p in periods.values())
+    end = max(p.end for p in periods.values())
+    return in_period(ts, Period(start, end))
+
+
+def _labelled(df: DataFrame, ts: str, periods: Periods) -> DataFrame:
+    return (
+        df.filter(_in_span(ts, periods))
+        .withColumn("billing_month", _label(ts, periods))
+        .filter(F.col("billing_month").isNotNull())
+    )
+
+
+def billable_storage_by_month(stats: DataFrame, ledger: DataFrame, periods: Periods) -> DataFrame:
+    """Each month's ``billable_gb``: the period's peak, for that month's ledger rows
+    without an archive size."""
     open_rows = ledger.filter(
-        (F.col("billing_month") == month) & F.col("archive_gb").isNull()
-    ).select("workspace_id")
-    samples = stats.filter(in_period("ts", period) & F.col("billable_bytes").isNotNull())
+        F.col("billing_month").isin(list(periods)) & F.col("archive_gb").isNull()
+    ).select("workspace_id", "billing_month")
+    samples = _labelled(stats.filter(F.col("billable_bytes").isNotNull()), "ts", periods)
     peaks = (
-        samples.join(open_rows, "workspace_id", "left_semi")
-        .groupBy("workspace_id")
+        samples.join(open_rows, ["workspace_id", "billing_month"], "left_semi")
+        .groupBy("workspace_id", "billing_month")
         .agg(F.max("billable_bytes").alias("peak_bytes"))
     )
-    return peaks.select("workspace_id", gigabytes("peak_bytes").alias("billable_gb"))
+    return peaks.select("workspace_id", "billing_month", gigabytes("peak_bytes").alias("billable_gb"))
 
 
-def published_size(
-    artifacts: DataFrame, workspaces: DataFrame, period: Period, app: str = config.PROCESSING_APP
+def published_size_by_month(
+    artifacts: DataFrame, workspaces: DataFrame, periods: Periods, app: str = config.PROCESSING_APP
 ) -> DataFrame:
-    """``gb(sum(published_bytes))`` of data sources created in the period: sum, then round."""
-    sources = artifacts.filter(
-        (F.col("artifact_type") == "ProcessingDataSource") & in_period("created_on", period)
+    """``gb(sum(published_bytes))`` of data sources created in each period: sum, then round."""
+    sources = _labelled(
+        artifacts.filter(F.col("artifact_type") == "ProcessingDataSource"), "created_on", periods
     )
     sums = (
         sources.join(_qualifying(workspaces, app), "workspace_id", "left_semi")
-        .groupBy("workspace_id")
+        .groupBy("workspace_id", "billing_month")
         .agg(F.sum("published_bytes").alias("bytes"))
         .filter(F.col("bytes").isNotNull())
     )
-    return sums.select("workspace_id", gigabytes("bytes").alias("published_gb"))
+    return sums.select("workspace_id", "billing_month", gigabytes("bytes").alias("published_gb"))
 
 
-def billable_users(
-    workspaces: DataFrame,
-    registry: DataFrame,
-    user_groups: DataFrame,
-    user_accounts: DataFrame,
-    admin_groups: Sequence[str] = config.ADMIN_GROUPS,
-    excluded_email_parts: Sequence[str] = config.EXCLUDED_EMAIL_PARTS,
+def translation_daily_by_month(
+    artifacts: DataFrame, workspaces: DataFrame, periods: Periods, app: str = config.TRANSLATION_APP
 ) -> DataFrame:
-    """Distinct ``(workspace_id, email, user_name)`` of enabled, non-administrative users
-    reaching a registered workspace through a shared, non-admin group."""
-    workspace_groups = (
-        workspaces.join(registry.select("workspace_id"), "workspace_id", "left_semi")
-        .select("workspace_id", F.explode("group_ids").alias("group_id"))
-        .distinct()
-    )
-    ordinary = user_groups.filter(~text_in("name", admin_groups)).select("group_id")
-    email = F.lower(F.col("email"))
-    keep = F.col("enabled") & F.col("email").isNotNull()
-    for part in excluded_email_parts:
-        keep = keep & ~email.contains(part.lower())
-    members = (
-        user_accounts.filter(keep)
-        .select(
-            "email",
-            person_name("last_name", "first_name").alias("user_name"),
-            F.explode("group_ids").alias("group_id"),
-        )
-        .join(ordinary, "group_id", "left_semi")
-    )
-    return (
-        workspace_groups.join(members, "group_id")
-        .select("workspace_id", "email", "user_name")
-        .distinct()
-    )
-
-
-def user_summary(users: DataFrame) -> DataFrame:
-    """Per workspace: number of billable user rows and their names, sorted, joined by ``"; "``."""
-    return users.groupBy("workspace_id").agg(
-        F.count(F.lit(1)).alias("user_count"), sorted_join("user_name", "; ").alias("user_list")
-    )
-
-
-def translation_daily(
-    artifacts: DataFrame, workspaces: DataFrame, period: Period, app: str = config.TRANSLATION_APP
-) -> DataFrame:
-    """Translated documents and units per workspace and creation day (``MM/dd/yyyy``).
+    """Translated documents and units per workspace, month and creation day (``MM/dd/yyyy``).
 
     Units are computed per document before the aggregation, so the long texts never
     leave the scan.
     """
-    docs = artifacts.filter(
-        (F.col("artifact_type") == "TranslatedDocument") & in_period("created_on", period)
+    docs = _labelled(
+        artifacts.filter(F.col("artifact_type") == "TranslatedDocument"), "created_on", periods
     ).join(_qualifying(workspaces, app), "workspace_id", "left_semi")
     per_doc = docs.select(
         "workspace_id",
+        "billing_month",
         F.date_format("created_on", "MM/dd/yyyy").alias("day"),
         translation_units("translated_text").alias("units"),
     )
-    return per_doc.groupBy("workspace_id", "day").agg(
+    return per_doc.groupBy("workspace_id", "billing_month", "day").agg(
         F.count(F.lit(1)).alias("document_count"), F.sum("units").alias("units")
     )
 
 
-def translation_totals(daily: DataFrame) -> DataFrame:
-    """Units per workspace over the period's days."""
-    return daily.groupBy("workspace_id").agg(F.sum("units").alias("translation_units"))
+def translation_units_by_month(daily: DataFrame) -> DataFrame:
+    """Units per workspace and month over the month's days."""
+    return daily.groupBy("workspace_id", "billing_month").agg(
+        F.sum("units").alias("translation_units")
+    )
 
 
-def imaged_pages(
+def imaged_pages_by_month(
     docs: DataFrame,
     audit: DataFrame,
     workspaces: DataFrame,
-    period: Period,
+    periods: Periods,
     app: str = config.PROCESSING_APP,
     action: int = config.IMAGING_ACTION,
 ) -> DataFrame:
-    """Sum of current ``image_count`` of processed documents imaged in the period.
+    """Sum of current ``image_count`` of processed documents imaged in each period.
 
-    Imaging events are reduced to distinct ``(workspace_id, artifact_id)`` map-side, so a
-    document imaged many times counts once and the audit table is never shuffled whole.
+    Imaging events are reduced to distinct ``(workspace_id, month, artifact_id)``
+    map-side, so a document imaged many times counts once a month and the audit table is
+    never shuffled whole; the join to documents is on both ids, so a hot workspace is
+    spread over many tasks.
     """
     imaged = (
-        audit.filter((F.col("action") == action) & in_period("ts", period))
-        .select("workspace_id", "artifact_id")
+        _labelled(audit.filter(F.col("action") == action), "ts", periods)
+        .select("workspace_id", "artifact_id", "billing_month")
         .distinct()
     )
     counted = (
         docs.filter(F.col("image_count").isNotNull() & F.col("processing_file_id").isNotNull())
         .select("workspace_id", "artifact_id", "image_count")
         .join(_qualifying(workspaces, app), "workspace_id", "left_semi")
-        .join(imaged, ["workspace_id", "artifact_id"], "left_semi")
+        .join(imaged, ["workspace_id", "artifact_id"])
+    )
+    return counted.groupBy("workspace_id", "billing_month").agg(
+        F.sum("image_count").cast("bigint").alias("page_count")
     )
-    return counted.groupBy("workspace_id").agg(F.sum("image_count").cast("bigint").alias("page_count"))
 
 
-def linked_storage_split(
-    stats: DataFrame, ledger: DataFrame, month: str, period: Period
-) -> DataFrame:
-    """Review size (peak linked bytes) and repository remainder of repository workspaces."""
-    month_rows = ledger.filter(F.col("billing_month") == month).select("workspace_id")
+def linked_storage_split_by_month(stats: DataFrame, ledger: DataFrame, periods: Periods) -> DataFrame:
+    """Review size (peak linked bytes) and repository remainder of repository workspaces,
+    per month with a ledger row."""
+    month_rows = ledger.filter(F.col("billing_month").isin(list(periods))).select(
+        "workspace_id", "billing_month"
+    )
     review = (
-        stats.filter(in_period("ts", period) & F.col("is_repository"))
-        .join(month_rows, "workspace_id", "left_semi")
-        .groupBy("workspace_id")
+        _labelled(stats.filter(F.col("is_repository")), "ts", periods)
+        .join(month_rows, ["workspace_id", "billing_month"], "left_semi")
+        .groupBy("workspace_id", "billing_month")
         .agg(F.max("linked_bytes").alias("linked_bytes"))
-        .select("workspace_id", gigabytes("linked_bytes").alias("review_gb"))
+        .select("workspace_id", "billing_month", gigabytes("linked_bytes").alias("review_gb"))
     )
-    billable = billable_storage(stats, ledger, month, period)
-    joined = review.join(billable, "workspace_id", "left")
+    billable = billable_storage_by_month(stats, ledger, periods)
+    joined = review.join(billable, ["workspace_id", "billing_month"], "left")
     return joined.select(
         "workspace_id",
+        "billing_month",
         "review_gb",
         (F.col("billable_gb") - F.col("review_gb")).cast("decimal(10,2)").alias("repository_gb"),
     )
 
 
+def billable_storage(stats: DataFrame, ledger: DataFrame, month: str, period: Period) -> DataFrame:
+    """The month's ``billable_gb``: the period's peak, for month rows without an archive size."""
+    return billable_storage_by_month(stats, ledger, {month: period}).drop("billing_month")
+
+
+def published_size(
+    artifacts: DataFrame, workspaces: DataFrame, period: Period, app: str = config.PROCESSING_APP
+) -> DataFrame:
+    """``gb(sum(published_bytes))`` of data sources created in the period: sum, then round."""
+    return published_size_by_month(artifacts, workspaces, {"": period}, app).drop("billing_month")
+
+
+def translation_daily(
+    artifacts: DataFrame, workspaces: DataFrame, period: Period, app: str = config.TRANSLATION_APP
+) -> DataFrame:
+    """Translated documents and units per workspace and creation day in the period."""
+    return translation_daily_by_month(artifacts, workspaces, {"": period}, app).drop("billing_month")
+
+
+def translation_totals(daily: DataFrame) -> DataFrame:
+    """Units per workspace over the period's days."""
+    return daily.groupBy("workspace_id").agg(F.sum("units").alias("translation_units"))
+
+
+def imaged_pages(
+    docs: DataFrame,
+    audit: DataFrame,
+    workspaces: DataFrame,
+    period: Period,
+    app: str = config.PROCESSING_APP,
+    action: int = config.IMAGING_ACTION,
+) -> DataFrame:
+    """Sum of current ``image_count`` of processed documents imaged in the period."""
+    return imaged_pages_by_month(docs, audit, workspaces, {"": period}, app, action).drop(
+        "billing_month"
+    )
+
+
+def linked_storage_split(stats: DataFrame, ledger: DataFrame, month: str, period: Period) -> DataFrame:
+    """Review size and repository remainder of repository workspaces for the month."""
+    return linked_storage_split_by_month(stats, ledger, {month: period}).drop("billing_month")
+
+
+def billable_users(
+    workspaces: DataFrame,
+    registry: DataFrame,
+    user_groups: DataFrame,
+    user_accounts: DataFrame,
+    admin_groups: Sequence[str] = config.ADMIN_GROUPS,
+    excluded_email_parts: Sequence[str] = config.EXCLUDED_EMAIL_PARTS,
+) -> DataFrame:
+    """Distinct ``(workspace_id, email, user_name)`` of enabled, non-administrative users
+    reaching a registered workspace through a shared, non-admin group."""
+    workspace_groups = (
+        workspaces.join(registry.select("workspace_id"), "workspace_id", "left_semi")
+        .select("workspace_id", F.explode("group_ids").alias("group_id"))
+        .distinct()
+    )
+    ordinary = user_groups.filter(~text_in("name", admin_groups)).select("group_id")
+    email = F.lower(F.col("email"))
+    keep = F.col("enabled") & F.col("email").isNotNull()
+    for part in excluded_email_parts:
+        keep = keep & ~email.contains(part.lower())
+    members = (
+        user_accounts.filter(keep)
+        .select(
+            "email",
+            person_name("last_name", "first_name").alias("user_name"),
+            F.explode("group_ids").alias("group_id"),
+        )
+        .join(ordinary, "group_id", "left_semi")
+    )
+    return (
+        workspace_groups.join(members, "group_id")
+        .select("workspace_id", "email", "user_name")
+        .distinct()
+    )
+
+
+def user_summary(users: DataFrame) -> DataFrame:
+    """Per workspace: number of billable user rows and their names, sorted, joined by ``"; "``."""
+    return users.groupBy("workspace_id").agg(
+        F.count(F.lit(1)).alias("user_count"), sorted_join("user_name", "; ").alias("user_list")
+    )
+
+
 def ledger_wide(ledger: DataFrame, months: Sequence[str]) -> DataFrame:
     """One row per workspace, a column ``<metric>_<yyyy_MM>`` per metric and listed month.
 

@@ -63,10 +63,14 @@ def publish_table(
     writer.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -76,11 +80,13 @@ def is_published(spark: SparkSession, path: str) -> bool:
 
 
 def mark_published(spark: SparkSession, folder: str, note: str) -> None:
-    """Commit marker of a multi-table run, written after all its tables."""
-    spark.createDataFrame([(note,)], "note string").coalesce(1).write.mode("overwrite").text(
-        f"{folder.rstrip('/')}/_published"
-    )
+    """Commit marker of a multi-table run, written after all its tables: one small file
+    created through the cluster file system, readable by any later run."""
+    hpath, fs = _filesystem(spark, f"{folder.rstrip('/')}/_published")
+    stream = fs.create(hpath, True)
+    stream.write(bytearray(note.encode("utf-8")))
+    stream.close()
 
 
 def run_is_published(spark: SparkSession, folder: str) -> bool:
-    return is_published(spark, f"{folder.rstrip('/')}/_published")
+    return path_exists(spark, f"{folder.rstrip('/')}/_published")

@@ -131,3 +131,14 @@ def test_image_replace_job_stages_and_repeats(spark, sf001):
     staged = spark.read.parquet(f"{job_dir(spark, 'production_image_replace', 'images-test')}/staged_images")
     assert set(staged.columns) >= {"original_location", "new_location", "file_id", "guid"}
     assert staged.count() == images.production_images_job(spark, sf001).count()
+
+
+def test_backfill_resumes_at_first_unpublished_month(spark, sf001):
+    months = ["2026-10", "2026-11", "2026-12"]
+    run_id = "test-backfill-resume"
+    # A stopped run that had published the first two months.
+    billing_run.billing_backfill(spark, sf001, months[:2], run_id=run_id)
+    resumed = billing_run.billing_backfill(spark, sf001, months, run_id=run_id)
+    fresh = billing_run.billing_backfill(spark, sf001, months, run_id="test-backfill-fresh")
+    cols = fresh.columns
+    assert rows_of_spark(resumed, cols) == rows_of_spark(fresh, cols)
