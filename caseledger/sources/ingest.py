@@ -1,11 +1,17 @@
 """Landing raw audit records of every workspace as one table partitioned by workspace.
 
-The source folder is read as a file stream with the declared schema, so every source
-file is landed exactly once: the checkpoint remembers which files were processed, and
-Spark's file sink commits each batch's files atomically through its metadata log, so a
-restart after a stop neither skips nor repeats a file. Rows lacking a required column
-are set aside in a quarantine table with the reason; every other row is landed as is,
-repeats included, with its details text untouched.
+The source folder is read as a file stream with the declared schema. The checkpoint
+remembers which source files each micro-batch took, and a batch replayed after a stop
+carries the same files and the same batch id. Each batch is written with dynamic
+partition overwrite into ``workspace_id=W/batch_id=N`` folders, so a replay replaces
+exactly the folders it wrote before and no file is ever landed twice.
+
+Before writing, a ``rebalance`` on ``workspace_id`` lets adaptive execution cut a very
+large workspace into several right-sized files and merge many small workspaces' rows,
+instead of every task writing a small file for every workspace it saw.
+
+Rows lacking a required column are set aside in a quarantine table with the reason;
+every other row is landed as is, repeats included, with its details text untouched.
 """
 
 from __future__ import annotations
@@ -18,6 +24,7 @@ from pyspark.sql import functions as F
 from caseledger.sources.sinks import shared_dir
 from caseledger.sources.tables import columns_of, read_table_stream, schema_of
 
+BATCH = "batch_id"
 REQUIRED = ("workspace_id", "record_id", "artifact_id", "user_id", "action", "ts")
 
 
@@ -28,26 +35,51 @@ def rejection_reason(required=REQUIRED) -> Column:
     return F.when(reason != "", reason)
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, partition_by=None):
-    writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.trigger(availableNow=True).start(path)
+def _batch_writer(landing: str, quarantine: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_reason", rejection_reason()).withColumn(
+            BATCH, F.lit(batch_id).cast("bigint")
+        )
+        rows.persist()
+        try:
+            valid = rows.filter(F.col("_reason").isNull()).drop("_reason")
+            (
+                valid.hint("rebalance", "workspace_id")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("workspace_id", BATCH)
+                .parquet(landing)
+            )
+            rejected = rows.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+            (
+                rejected.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BATCH)
+                .parquet(quarantine)
+            )
+        finally:
+            rows.unpersist()
+
+    return write
 
 
 def land_audit_records(
-    spark: SparkSession, source_root: str, landing: str, quarantine: str, checkpoints: str
+    spark: SparkSession,
+    source_root: str,
+    landing: str,
+    quarantine: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Land ``<source_root>/audit_records.parquet``; returns the landed table."""
-    rows = read_table_stream(spark, source_root, "audit_records").withColumn(
-        "_reason", rejection_reason()
+    source = read_table_stream(spark, source_root, "audit_records", max_files_per_trigger)
+    query = (
+        source.writeStream.foreachBatch(_batch_writer(landing, quarantine))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    valid = rows.filter(F.col("_reason").isNull()).drop("_reason")
-    rejected = rows.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    landed = _sink(valid, landing, f"{checkpoints}/landed", partition_by=["workspace_id"])
-    held = _sink(rejected, quarantine, f"{checkpoints}/quarantine")
-    landed.awaitTermination()
-    held.awaitTermination()
+    query.awaitTermination()
     return read_landed(spark, landing)
 
 
@@ -63,5 +95,5 @@ def tenant_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     digest = hashlib.sha1(root.encode()).hexdigest()[:12]
     folder = f"{shared_dir(spark)}/caseledger/landing/audit_records/{digest}"
     return land_audit_records(
-        spark, root, f"{folder}/table", f"{folder}/quarantine", f"{folder}/checkpoints"
+        spark, root, f"{folder}/table", f"{folder}/quarantine", f"{folder}/checkpoint"
     )

@@ -85,3 +85,12 @@ def test_tenant_ingest_quarantines_incomplete_rows(spark):
     assert [r.record_id for r in landed.collect()] == [1]
     held = {r.record_id: r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert held == {2: "artifact_id is null", 3: "workspace_id is null, ts is null"}
+
+
+def test_replayed_landing_batch_replaces_its_files(spark, sf001):
+    out = tempfile.mkdtemp(prefix="landing-replay-")
+    batch = read_table(spark, sf001, "audit_records")
+    write = ingest._batch_writer(f"{out}/table", f"{out}/quarantine")
+    write(batch, 7)
+    write(batch, 7)
+    assert ingest.read_landed(spark, f"{out}/table").count() == batch.count()
