@@ -283,10 +283,12 @@ def billable_users(
     )
 
 
-def user_summary(users: DataFrame) -> DataFrame:
-    """Per workspace: number of billable user rows and their names, sorted, joined by ``"; "``."""
+def user_summary(users: DataFrame, legacy_format: bool = False) -> DataFrame:
+    """Per workspace: number of billable user rows and their names, sorted, joined by
+    ``"; "`` (``legacy_format``: with a leading blank and XML escaping)."""
     return users.groupBy("workspace_id").agg(
-        F.count(F.lit(1)).alias("user_count"), sorted_join("user_name", "; ").alias("user_list")
+        F.count(F.lit(1)).alias("user_count"),
+        sorted_join("user_name", "; ", legacy=legacy_format).alias("user_list"),
     )
 
 

@@ -95,42 +95,79 @@ def family_roles(scoped: DataFrame) -> DataFrame:
     return scoped.withColumn("role", role).withColumn("family_key", blank_to_null("begin_attach"))
 
 
-def family_children(roles: DataFrame) -> DataFrame:
-    """Per family: its attachments' begin Bates, sorted, joined by ``;``."""
+def family_children(roles: DataFrame, legacy_format: bool = False) -> DataFrame:
+    """Per family: its attachments' begin Bates, sorted, joined by ``;``
+    (``legacy_format``: XML-escaped)."""
     attachments = F.when(F.col("role") == "A", F.col("begin_bates"))
     return (
         roles.filter(F.col("family_key").isNotNull())
         .groupBy("workspace_id", fold("family_key").alias("_family"))
         .agg(
             F.min("family_key").alias("family_key"),
-            sorted_join(attachments, ";").alias("children"),
+            sorted_join(attachments, ";", legacy=legacy_format).alias("children"),
         )
         .select("workspace_id", "family_key", "children")
     )
 
 
-def link_families(docs: DataFrame, doc_files: DataFrame, targets: DataFrame) -> DataFrame:
+def link_families(
+    docs: DataFrame,
+    doc_files: DataFrame,
+    targets: DataFrame,
+    keep_stale: bool = False,
+    legacy_format: bool = False,
+) -> DataFrame:
     """Next ``(workspace_id, artifact_id, parent_bates, child_bates)`` of every document.
 
     Produced parents get their family's child list and no parent; produced attachments
     get the family key when their family has a list, and no child list; documents
     outside the production keep their values. Earlier values of produced documents are
     discarded.
+
+    ``keep_stale`` reproduces staging the old values before recomputing them: a parent
+    keeps its old parent Bates, an attachment whose family has no list keeps its old
+    parent Bates, and an attachment without a family key keeps its old values unless it
+    held a child list, in which case both are cleared.
     """
     roles = family_roles(production_documents(docs, doc_files, targets))
-    children = family_children(roles).select(
+    children = family_children(roles, legacy_format).select(
         "workspace_id", fold("family_key").alias("_family"), "children"
     )
     linked = roles.withColumn("_family", fold("family_key")).join(
         children, ["workspace_id", "_family"], "left"
     )
     is_parent = F.col("role") == "P"
+    has_list = F.col("children").isNotNull()
+    if keep_stale:
+        current = docs.select(
+            "workspace_id",
+            "artifact_id",
+            F.col("parent_bates").alias("_old_parent"),
+            F.col("child_bates").alias("_old_child"),
+        )
+        linked = linked.join(current, ["workspace_id", "artifact_id"], "left")
+        keyless = F.col("family_key").isNull()
+        cleared = keyless & F.col("_old_child").isNotNull()
+        parent = (
+            F.when(is_parent, F.col("_old_parent"))
+            .when(has_list, F.col("family_key"))
+            .when(cleared, F.lit(None))
+            .otherwise(F.col("_old_parent"))
+        )
+        child = (
+            F.when(is_parent, F.col("children"))
+            .when(keyless & ~cleared, F.col("_old_child"))
+            .otherwise(F.lit(None))
+        )
+    else:
+        parent = F.when(~is_parent & has_list, F.col("family_key"))
+        child = F.when(is_parent, F.col("children"))
     new_values = linked.select(
         "workspace_id",
         "artifact_id",
         F.lit(True).alias("_scoped"),
-        F.when(~is_parent & F.col("children").isNotNull(), F.col("family_key")).alias("_parent"),
-        F.when(is_parent, F.col("children")).alias("_child"),
+        parent.cast("string").alias("_parent"),
+        child.cast("string").alias("_child"),
     )
     joined = docs.select("workspace_id", "artifact_id", "parent_bates", "child_bates").join(
         new_values, ["workspace_id", "artifact_id"], "left"

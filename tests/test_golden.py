@@ -341,3 +341,28 @@ def test_hits_on_unknown_terms_are_dropped(spark):
     report = terms.terms_per_document(hits).first()
     assert report.terms == "fraud; fraud"
     assert terms.hit_document_count(hits).first().documents == 1
+
+
+def test_family_links_keeping_stale_values(spark):
+    docs, files = _family_docs(spark)
+    targets = spark.createDataFrame([(1, 5)], "workspace_id bigint, production_id bigint")
+    linked = families.link_families(docs, files, targets, keep_stale=True)
+    got = {r.artifact_id: (r.parent_bates, r.child_bates) for r in linked.collect()}
+    assert got == {
+        0: ("X", "B02;B03"), 1: ("B01", None), 2: ("B01", None), 3: (None, None),
+        4: ("X", "Y"), 5: ("B05", None), 6: ("X", None), 7: (None, None), 8: ("X", None),
+    }
+
+
+def test_legacy_list_format(spark):
+    users = spark.createDataFrame(
+        [(1, "a@x", "Lee, Ann"), (1, "b@x", "Kim, Bo"), (2, "c@x", "Fox & Co <1>")],
+        "workspace_id bigint, email string, user_name string",
+    )
+    got = {r.workspace_id: r.user_list for r in billing.user_summary(users, legacy_format=True).collect()}
+    assert got == {1: " Kim, Bo; Lee, Ann", 2: " Fox &amp; Co &lt;1&gt;"}
+    docs, files = _family_docs(spark)
+    targets = spark.createDataFrame([(1, 5)], "workspace_id bigint, production_id bigint")
+    roles = families.family_roles(families.production_documents(docs, files, targets))
+    lists = {r.family_key: r.children for r in families.family_children(roles, legacy_format=True).collect()}
+    assert lists["B01"] == "B02;B03"
