@@ -181,6 +181,32 @@ def link_families(
     )
 
 
+def orphan_attachments(docs: DataFrame, doc_files: DataFrame, targets: DataFrame) -> DataFrame:
+    """Produced attachments whose family parent is not in the same production.
+
+    A quality check before delivery: such attachments reach the recipient without their
+    parent. ``parent_artifact_id`` is the workspace document whose begin Bates is the
+    family key (the withheld parent; the lowest id if several), NULL when the workspace
+    has none. Families and Bates compare ignoring case and trailing blanks.
+    """
+    roles = family_roles(production_documents(docs, doc_files, targets)).withColumn(
+        "_family", fold("family_key")
+    )
+    keyed = roles.filter(F.col("family_key").isNotNull())
+    produced_parents = keyed.filter(F.col("role") == "P").select("workspace_id", "_family").distinct()
+    orphans = keyed.filter(F.col("role") == "A").join(
+        produced_parents, ["workspace_id", "_family"], "left_anti"
+    )
+    parents = (
+        docs.filter(F.col("begin_bates").isNotNull())
+        .groupBy("workspace_id", fold("begin_bates").alias("_family"))
+        .agg(F.min("artifact_id").alias("parent_artifact_id"))
+    )
+    return orphans.join(parents, ["workspace_id", "_family"], "left").select(
+        "workspace_id", "production_id", "family_key", "artifact_id", "begin_bates", "parent_artifact_id"
+    )
+
+
 # Jobs over the standard tables.
 
 
@@ -205,6 +231,11 @@ def family_children_job(spark, root: str) -> DataFrame:
     return family_children(family_roles_job(spark, root))
 
 
+def orphan_attachments_job(spark, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return orphan_attachments(t.docs, t.doc_files, latest_productions(t.artifacts))
+
+
 def production_family_link_job(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
     return link_families(t.docs, t.doc_files, latest_productions(t.artifacts))
@@ -277,3 +308,17 @@ LEFT JOIN roles r ON r.workspace_id = d.workspace_id AND r.artifact_id = d.artif
 LEFT JOIN children c ON c.workspace_id = r.workspace_id
                     AND lower(rtrim(c.family_key)) = lower(rtrim(r.family_key))
 """
+
+ORPHAN_ATTACHMENTS_SQL = f"""
+WITH roles AS ({FAMILY_ROLES_SQL}),
+parents AS (
+  SELECT workspace_id, lower(rtrim(begin_bates)) AS fam, min(artifact_id) AS parent_artifact_id
+  FROM docs WHERE begin_bates IS NOT NULL GROUP BY 1, 2)
+SELECT r.workspace_id, r.production_id, r.family_key, r.artifact_id, r.begin_bates, p.parent_artifact_id
+FROM roles r
+LEFT JOIN parents p ON p.workspace_id = r.workspace_id AND p.fam = lower(rtrim(r.family_key))
+WHERE r.role = 'A' AND r.family_key IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM roles q
+                  WHERE q.workspace_id = r.workspace_id AND q.role = 'P'
+                    AND lower(rtrim(q.family_key)) = lower(rtrim(r.family_key)))
+"""

@@ -366,3 +366,11 @@ def test_legacy_list_format(spark):
     roles = families.family_roles(families.production_documents(docs, files, targets))
     lists = {r.family_key: r.children for r in families.family_children(roles, legacy_format=True).collect()}
     assert lists["B01"] == "B02;B03"
+
+
+def test_orphan_attachments(spark):
+    docs, files = _family_docs(spark)
+    targets = spark.createDataFrame([(1, 5)], "workspace_id bigint, production_id bigint")
+    got = _rows(families.orphan_attachments(docs, files, targets), "artifact_id", "family_key", "parent_artifact_id")
+    # B06's parent B05 is in the workspace but not produced; B09 has no parent document.
+    assert got == [(5, "B05", 4), (8, "B09", None)]
