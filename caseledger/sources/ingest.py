@@ -2,9 +2,11 @@
 
 The source folder is read as a file stream with the declared schema. The checkpoint
 remembers which source files each micro-batch took, and a batch replayed after a stop
-carries the same files and the same batch id. Each batch is written with dynamic
-partition overwrite into ``workspace_id=W/batch_id=N`` folders, so a replay replaces
-exactly the folders it wrote before and no file is ever landed twice.
+carries the same files and the same batch id. Each batch is written into its own
+``batch_id=N`` folder, partitioned by ``workspace_id`` inside and overwritten whole, so
+a replay replaces exactly what it wrote before and no file is ever landed twice.
+Readers see one table with ``workspace_id`` (and ``batch_id``) partition columns, and
+filters on ``workspace_id`` prune folders.
 
 Before writing, a ``rebalance`` on ``workspace_id`` lets adaptive execution cut a very
 large workspace into several right-sized files and merge many small workspaces' rows,
@@ -37,26 +39,18 @@ def rejection_reason(required=REQUIRED) -> Column:
 
 def _batch_writer(landing: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_reason", rejection_reason()).withColumn(
-            BATCH, F.lit(batch_id).cast("bigint")
-        )
+        rows = batch.withColumn("_reason", rejection_reason())
         rows.persist()
         try:
             valid = rows.filter(F.col("_reason").isNull()).drop("_reason")
             (
                 valid.hint("rebalance", "workspace_id")
                 .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("workspace_id", BATCH)
-                .parquet(landing)
+                .partitionBy("workspace_id")
+                .parquet(f"{landing}/{BATCH}={batch_id}")
             )
             rejected = rows.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-            (
-                rejected.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH)
-                .parquet(quarantine)
-            )
+            rejected.write.mode("overwrite").parquet(f"{quarantine}/{BATCH}={batch_id}")
         finally:
             rows.unpersist()
 

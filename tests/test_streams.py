@@ -67,7 +67,10 @@ def test_tenant_ingest_lands_every_row_once(spark, sf001):
     source = read_table(spark, sf001, "audit_records")
     assert first < again.count() == source.count()
     assert rows_of_spark(again, source.columns) == rows_of_spark(source, source.columns)
-    assert os.path.isdir(f"{out}/table/workspace_id={source.first().workspace_id}")
+    workspace = source.first().workspace_id
+    assert os.path.isdir(f"{out}/table/batch_id=0/workspace_id={workspace}")
+    pruned = again.filter(F.col("workspace_id") == workspace)
+    assert pruned.count() == source.filter(F.col("workspace_id") == workspace).count()
 
 
 def test_tenant_ingest_quarantines_incomplete_rows(spark):
