@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from caseledger.session import configure
+
 
 def _data_dir() -> str:
     try:
@@ -30,7 +32,7 @@ def odd_dir(data_dir) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[4]")
+        configure(SparkSession.builder).master("local[4]")
         .appName("caseledger-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")

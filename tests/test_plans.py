@@ -77,7 +77,11 @@ def test_audit_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_list_rollups_shuffle_once(spark, sf001):
-    for job in (terms.custodian_rollup_job, terms.search_term_document_report_job):
-        plan = plan_of(job(spark, sf001))
-        physical = plan.split("\n\n(1)")[0]
-        assert physical.count("Exchange") <= 2, physical
+    # The roll-up adds exactly one exchange to what its input already needs.
+    docs = Tables(spark, sf001).docs
+    custodians = plan_of(terms.custodian_rollup(docs)).split("\n\n(1)")[0]
+    assert custodians.count("Exchange") == 1, custodians
+    hits = terms.term_hits_job(spark, sf001)
+    before = plan_of(hits).split("\n\n(1)")[0].count("Exchange")
+    report = plan_of(terms.terms_per_document(hits)).split("\n\n(1)")[0]
+    assert report.count("Exchange") == before + 1, report
