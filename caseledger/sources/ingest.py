@@ -27,6 +27,10 @@ from caseledger.sources.sinks import shared_dir
 from caseledger.sources.tables import columns_of, read_table_stream, schema_of
 
 BATCH = "batch_id"
+
+# Version of the landed layout and of the checkpoint that goes with it. A new layout
+# lands into a new folder, so no run ever resumes a checkpoint of another layout.
+LAYOUT = "batch-folders-1"
 REQUIRED = ("workspace_id", "record_id", "artifact_id", "user_id", "action", "ts")
 
 
@@ -78,16 +82,20 @@ def land_audit_records(
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """The landed table, columns in declared order."""
-    return spark.read.schema(schema_of("audit_records")).parquet(landing).select(
-        *columns_of("audit_records")
+    """The landed table: every ``batch_id=N`` folder under ``landing``, columns in
+    declared order."""
+    return (
+        spark.read.schema(schema_of("audit_records"))
+        .option("basePath", landing)
+        .parquet(f"{landing}/{BATCH}=*")
+        .select(*columns_of("audit_records"))
     )
 
 
 def tenant_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Land the audit records under ``root`` into a stable folder of the shared folder."""
     digest = hashlib.sha1(root.encode()).hexdigest()[:12]
-    folder = f"{shared_dir(spark)}/caseledger/landing/audit_records/{digest}"
+    folder = f"{shared_dir(spark)}/caseledger/landing/audit_records/{LAYOUT}/{digest}"
     return land_audit_records(
         spark, root, f"{folder}/table", f"{folder}/quarantine", f"{folder}/checkpoint"
     )

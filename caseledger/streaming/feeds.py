@@ -32,11 +32,15 @@ from caseledger.sources.tables import Tables, read_table_stream
 
 BATCH = "batch_id"
 
+# Version of the stream jobs' state and changelog layout; a change of either starts a
+# new checkpoint instead of resuming one it cannot read.
+STATE_VERSION = "1"
+
 
 def stream_dir(spark: SparkSession, job: str, root: str) -> str:
     """Stable folder of a stream job over ``root``: its checkpoint and changelog live here."""
     digest = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/caseledger/streams/{job}/{digest}"
+    return f"{shared_dir(spark)}/caseledger/streams/{job}/v{STATE_VERSION}/{digest}"
 
 
 def _changelog_writer(path: str):
