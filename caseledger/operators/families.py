@@ -9,7 +9,7 @@ attachments get the family key as parent Bates. All grouping is by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseledger.functions.lists import sorted_join
@@ -129,12 +129,20 @@ def link_families(
     parent Bates, and an attachment without a family key keeps its old values unless it
     held a child list, in which case both are cleared.
     """
-    roles = family_roles(production_documents(docs, doc_files, targets))
-    children = family_children(roles, legacy_format).select(
-        "workspace_id", fold("family_key").alias("_family"), "children"
+    roles = family_roles(production_documents(docs, doc_files, targets)).withColumn(
+        "_family", fold("family_key")
     )
-    linked = roles.withColumn("_family", fold("family_key")).join(
-        children, ["workspace_id", "_family"], "left"
+    # Every produced document gets its family's list from a window over the family, one
+    # exchange; a document without a family key is its own partition.
+    per_family = Window.partitionBy(
+        "workspace_id", "_family", F.when(F.col("_family").isNull(), F.col("artifact_id"))
+    )
+    attachments = F.when(F.col("role") == "A", F.col("begin_bates"))
+    linked = roles.withColumn(
+        "children",
+        F.when(
+            F.col("_family").isNotNull(), sorted_join(attachments, ";", per_family, legacy_format)
+        ),
     )
     is_parent = F.col("role") == "P"
     has_list = F.col("children").isNotNull()
