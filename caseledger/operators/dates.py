@@ -12,7 +12,7 @@ DataFrame of ``(workspace_id, artifact_id)`` keys, or a boolean Column over ``do
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseledger.functions.text import fold, has_text, same_text
@@ -71,30 +71,29 @@ def family_head_dates(dated: DataFrame) -> DataFrame:
     return heads.select("workspace_id", "family_key", "artifact_id", "control_number", "best_date")
 
 
-def _head_dates(dated: DataFrame) -> DataFrame:
-    """Earliest head date per ``(workspace_id, folded family key)``."""
-    return (
-        family_head_dates(dated)
-        .groupBy("workspace_id", fold("family_key").alias("_family"))
-        .agg(F.min("best_date").alias("_head_date"))
-    )
-
-
 def fill_dates(docs: DataFrame, scope: Scope = None) -> DataFrame:
-    """Next ``(workspace_id, artifact_id, primary_date, sort_date)`` of every document."""
-    marked = _dated(_in_scope(docs, scope))
-    heads = _head_dates(marked.filter("_scoped"))
-    joined = marked.withColumn("_family", fold("family_key")).join(
-        heads, ["workspace_id", "_family"], "left"
+    """Next ``(workspace_id, artifact_id, primary_date, sort_date)`` of every document.
+
+    The earliest head date of each family comes from one window over
+    ``(workspace, folded family key)``: the documents are scanned and shuffled once. A
+    document without a family key is its own partition.
+    """
+    marked = _dated(_in_scope(docs, scope)).withColumn("_family", fold("family_key"))
+    per_family = Window.partitionBy(
+        "workspace_id", "_family", F.when(F.col("_family").isNull(), F.col("artifact_id"))
+    )
+    is_head = (
+        F.col("_scoped")
+        & same_text("control_number", "family_key")
+        & F.col("best_date").isNotNull()
     )
+    head_date = F.min(F.when(is_head, F.col("best_date"))).over(per_family)
     scoped = F.col("_scoped")
     primary = F.when(scoped & F.col("primary_date").isNull(), F.col("best_date")).otherwise(
         F.col("primary_date")
     )
-    sort = F.when(scoped & F.col("sort_date").isNull(), F.col("_head_date")).otherwise(
-        F.col("sort_date")
-    )
-    return joined.select(*_KEYS, primary.alias("primary_date"), sort.alias("sort_date"))
+    sort = F.when(scoped & F.col("sort_date").isNull(), head_date).otherwise(F.col("sort_date"))
+    return marked.select(*_KEYS, primary.alias("primary_date"), sort.alias("sort_date"))
 
 
 def fill_primary_date(docs: DataFrame, scope: Scope = None) -> DataFrame:
