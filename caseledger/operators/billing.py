@@ -90,18 +90,26 @@ def _labelled(df: DataFrame, ts: str, periods: Periods) -> DataFrame:
     )
 
 
+def _storage_by_month(stats: DataFrame, ledger: DataFrame, periods: Periods) -> DataFrame:
+    """One pass over the samples of each month's ledger workspaces: the billable peak
+    (month rows without an archive size, non-NULL bytes) and the repository peak."""
+    month_rows = ledger.filter(F.col("billing_month").isin(list(periods))).select(
+        "workspace_id", "billing_month", F.col("archive_gb").isNull().alias("_open")
+    )
+    samples = _labelled(stats, "ts", periods).join(month_rows, ["workspace_id", "billing_month"])
+    billable = F.col("_open") & F.col("billable_bytes").isNotNull()
+    return samples.groupBy("workspace_id", "billing_month").agg(
+        F.max(F.when(billable, F.col("billable_bytes"))).alias("peak_bytes"),
+        F.max(billable).alias("_has_billable"),
+        F.max(F.when(F.col("is_repository"), F.col("linked_bytes"))).alias("linked_bytes"),
+        F.max(F.coalesce(F.col("is_repository"), F.lit(False))).alias("_has_repository"),
+    )
+
+
 def billable_storage_by_month(stats: DataFrame, ledger: DataFrame, periods: Periods) -> DataFrame:
     """Each month's ``billable_gb``: the period's peak, for that month's ledger rows
     without an archive size."""
-    open_rows = ledger.filter(
-        F.col("billing_month").isin(list(periods)) & F.col("archive_gb").isNull()
-    ).select("workspace_id", "billing_month")
-    samples = _labelled(stats.filter(F.col("billable_bytes").isNotNull()), "ts", periods)
-    peaks = (
-        samples.join(open_rows, ["workspace_id", "billing_month"], "left_semi")
-        .groupBy("workspace_id", "billing_month")
-        .agg(F.max("billable_bytes").alias("peak_bytes"))
-    )
+    peaks = _storage_by_month(stats, ledger, periods).filter(F.col("_has_billable"))
     return peaks.select("workspace_id", "billing_month", gigabytes("peak_bytes").alias("billable_gb"))
 
 
@@ -183,24 +191,15 @@ def imaged_pages_by_month(
 
 def linked_storage_split_by_month(stats: DataFrame, ledger: DataFrame, periods: Periods) -> DataFrame:
     """Review size (peak linked bytes) and repository remainder of repository workspaces,
-    per month with a ledger row."""
-    month_rows = ledger.filter(F.col("billing_month").isin(list(periods))).select(
-        "workspace_id", "billing_month"
-    )
-    review = (
-        _labelled(stats.filter(F.col("is_repository")), "ts", periods)
-        .join(month_rows, ["workspace_id", "billing_month"], "left_semi")
-        .groupBy("workspace_id", "billing_month")
-        .agg(F.max("linked_bytes").alias("linked_bytes"))
-        .select("workspace_id", "billing_month", gigabytes("linked_bytes").alias("review_gb"))
-    )
-    billable = billable_storage_by_month(stats, ledger, periods)
-    joined = review.join(billable, ["workspace_id", "billing_month"], "left")
-    return joined.select(
+    per month with a ledger row; the billable peak comes from the same pass."""
+    peaks = _storage_by_month(stats, ledger, periods).filter(F.col("_has_repository"))
+    review = gigabytes("linked_bytes")
+    billable = F.when(F.col("_has_billable"), gigabytes("peak_bytes"))
+    return peaks.select(
         "workspace_id",
         "billing_month",
-        "review_gb",
-        (F.col("billable_gb") - F.col("review_gb")).cast("decimal(10,2)").alias("repository_gb"),
+        review.alias("review_gb"),
+        (billable - review).cast("decimal(10,2)").alias("repository_gb"),
     )
 
 
