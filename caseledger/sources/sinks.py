@@ -74,11 +74,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_published(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def mark_published(spark: SparkSession, folder: str, note: str) -> None:
     """Commit marker of a multi-table run, written after all its tables: one small file
     created through the cluster file system, readable by any later run."""
