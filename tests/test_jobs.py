@@ -142,3 +142,10 @@ def test_backfill_resumes_at_first_unpublished_month(spark, sf001):
     fresh = billing_run.billing_backfill(spark, sf001, months, run_id="test-backfill-fresh")
     cols = fresh.columns
     assert rows_of_spark(resumed, cols) == rows_of_spark(fresh, cols)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_backfill_matches_reference(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = billing_run.billing_backfill(spark, root, run_id=f"test-backfill-sql-{which}")
+    assert_same(got, root, billing_run.BILLING_BACKFILL_SQL)
