@@ -72,10 +72,15 @@ def latest(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequen
     return log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col("_v")[v].alias(v) for v in values])
 
 
-def storage_peaks_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly peak billable storage per workspace, maintained from the statistics feed."""
+def storage_peaks_stream(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Monthly peak billable storage per workspace, maintained from the statistics feed.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a first run over a long history
+    works through it in several committed batches."""
     folder = stream_dir(spark, "storage_peaks", root)
-    stats = read_table_stream(spark, root, "workspace_stats")
+    stats = read_table_stream(spark, root, "workspace_stats", max_files_per_trigger)
     peaks = stats.groupBy(
         "workspace_id", F.date_format("ts", "yyyy-MM").alias("billing_month")
     ).agg(F.max("billable_bytes").alias("peak_bytes"))
@@ -92,6 +97,7 @@ def imaged_pages_stream(
     root: str,
     app: str = config.PROCESSING_APP,
     action: int = config.IMAGING_ACTION,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Imaged pages per workspace and month, maintained from the audit feed.
 
@@ -106,7 +112,7 @@ def imaged_pages_stream(
         .select("workspace_id", "artifact_id", "image_count")
     )
     events = (
-        read_table_stream(spark, root, "audit_records")
+        read_table_stream(spark, root, "audit_records", max_files_per_trigger)
         .filter(F.col("action") == action)
         .select("workspace_id", "artifact_id", F.date_format("ts", "yyyy-MM").alias("billing_month"))
         .dropDuplicates(["workspace_id", "billing_month", "artifact_id"])
@@ -124,13 +130,16 @@ def imaged_pages_stream(
 
 
 def edited_documents_stream(
-    spark: SparkSession, root: str, action: int = config.FIELD_EDIT_ACTION
+    spark: SparkSession,
+    root: str,
+    action: int = config.FIELD_EDIT_ACTION,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct edited documents per workspace, user, field and timestamp, from the audit feed."""
     folder = stream_dir(spark, "edited_documents", root)
     keys = ["workspace_id", "user_id", "field_id", "ts"]
     mentions = (
-        read_table_stream(spark, root, "audit_records")
+        read_table_stream(spark, root, "audit_records", max_files_per_trigger)
         .filter(F.col("action") == action)
         .select(
             "workspace_id",

@@ -97,3 +97,18 @@ def test_replayed_landing_batch_replaces_its_files(spark, sf001):
     write(batch, 7)
     write(batch, 7)
     assert ingest.read_landed(spark, f"{out}/table").count() == batch.count()
+
+
+def test_bounded_micro_batches_give_the_same_result(spark, sf001):
+    root, later = _split_copy(spark, sf001, ["workspace_stats"], ["ts", "workspace_id"], parts=3)
+    for _ in range(2):
+        _land(later["workspace_stats"].filter(F.rand(7) < 0.5), root, "workspace_stats")
+    expected = feeds.storage_peaks_stream(spark, root)
+    root2 = tempfile.mkdtemp(prefix="stream-copy-")
+    for f in sorted(os.listdir(os.path.join(root, "workspace_stats.parquet"))):
+        if f.endswith(".parquet"):
+            os.makedirs(os.path.join(root2, "workspace_stats.parquet"), exist_ok=True)
+            os.link(os.path.join(root, "workspace_stats.parquet", f), os.path.join(root2, "workspace_stats.parquet", f))
+    got = feeds.storage_peaks_stream(spark, root2, max_files_per_trigger=1)
+    cols = ["workspace_id", "billing_month", "peak_gb"]
+    assert rows_of_spark(got, cols) == rows_of_spark(expected, cols)
