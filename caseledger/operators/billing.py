@@ -90,9 +90,11 @@ def _labelled(df: DataFrame, ts: str, periods: Periods) -> DataFrame:
     )
 
 
-def _storage_by_month(stats: DataFrame, ledger: DataFrame, periods: Periods) -> DataFrame:
+def storage_aggregates_by_month(stats: DataFrame, ledger: DataFrame, periods: Periods) -> DataFrame:
     """One pass over the samples of each month's ledger workspaces: the billable peak
-    (month rows without an archive size, non-NULL bytes) and the repository peak."""
+    (month rows without an archive size, non-NULL bytes) and the repository peak, one
+    small row per (workspace, month) that both the billable size and the repository
+    split are read from."""
     month_rows = ledger.filter(F.col("billing_month").isin(list(periods))).select(
         "workspace_id", "billing_month", F.col("archive_gb").isNull().alias("_open")
     )
@@ -106,11 +108,15 @@ def _storage_by_month(stats: DataFrame, ledger: DataFrame, periods: Periods) ->
     )
 
 
+def billable_from_aggregates(aggregates: DataFrame) -> DataFrame:
+    peaks = aggregates.filter(F.col("_has_billable"))
+    return peaks.select("workspace_id", "billing_month", gigabytes("peak_bytes").alias("billable_gb"))
+
+
 def billable_storage_by_month(stats: DataFrame, ledger: DataFrame, periods: Periods) -> DataFrame:
     """Each month's ``billable_gb``: the period's peak, for that month's ledger rows
     without an archive size."""
-    peaks = _storage_by_month(stats, ledger, periods).filter(F.col("_has_billable"))
-    return peaks.select("workspace_id", "billing_month", gigabytes("peak_bytes").alias("billable_gb"))
+    return billable_from_aggregates(storage_aggregates_by_month(stats, ledger, periods))
 
 
 def published_size_by_month(
@@ -189,10 +195,8 @@ def imaged_pages_by_month(
     )
 
 
-def linked_storage_split_by_month(stats: DataFrame, ledger: DataFrame, periods: Periods) -> DataFrame:
-    """Review size (peak linked bytes) and repository remainder of repository workspaces,
-    per month with a ledger row; the billable peak comes from the same pass."""
-    peaks = _storage_by_month(stats, ledger, periods).filter(F.col("_has_repository"))
+def split_from_aggregates(aggregates: DataFrame) -> DataFrame:
+    peaks = aggregates.filter(F.col("_has_repository"))
     review = gigabytes("linked_bytes")
     billable = F.when(F.col("_has_billable"), gigabytes("peak_bytes"))
     return peaks.select(
@@ -203,6 +207,12 @@ def linked_storage_split_by_month(stats: DataFrame, ledger: DataFrame, periods:
     )
 
 
+def linked_storage_split_by_month(stats: DataFrame, ledger: DataFrame, periods: Periods) -> DataFrame:
+    """Review size (peak linked bytes) and repository remainder of repository workspaces,
+    per month with a ledger row; the billable peak comes from the same pass."""
+    return split_from_aggregates(storage_aggregates_by_month(stats, ledger, periods))
+
+
 def billable_storage(stats: DataFrame, ledger: DataFrame, month: str, period: Period) -> DataFrame:
     """The month's ``billable_gb``: the period's peak, for month rows without an archive size."""
     return billable_storage_by_month(stats, ledger, {month: period}).drop("billing_month")
