@@ -14,6 +14,8 @@ Layout:
 - ``operators``: one pure ``DataFrame -> DataFrame`` function per step of each job.
 - ``plans``: whole runs that compose operators and publish their outputs.
 - ``streaming``: continuously maintained versions of the metering and audit queries.
+- ``session``: the Spark settings the jobs are designed for; ``python -m caseledger``
+  runs the publishing jobs from the command line.
 """
 
 __version__ = "0.1.0"
