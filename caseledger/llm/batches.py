@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from caseledger.sources.sinks import shared_dir
@@ -30,7 +31,7 @@ def file_bytes(path: str | None, default_name: str) -> bytes:
 
 def bounded(batch: pa.RecordBatch, column: int, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``most`` bytes of ``column``, one row at least."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy()
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
     start = total = 0
     for at, size in enumerate(sizes):
         if at > start and total + size > most:
