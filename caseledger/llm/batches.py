@@ -8,7 +8,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseledger.sources.sinks import shared_dir
 
@@ -23,6 +25,24 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/llm/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read from there: later steps
+    neither compute it again nor depend on the executors that did."""
+    path = fresh_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key(df: DataFrame) -> Column:
+    """A number for each row of ``df`` that is the same in every job: made of its file and its place
+    there. Rows that come from no file are numbered by their partition."""
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def file_bytes(path: str | None, default_name: str) -> bytes:
     """A tokenizer's file; without a path, ``default_name`` in the folder ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], default_name), "rb") as file:
@@ -40,3 +60,24 @@ def bounded(batch: pa.RecordBatch, column: int, most: int = 2 << 20) -> Iterator
         total += int(size)
     if start < len(sizes):
         yield batch.slice(start)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole groups, from batches whose rows are sorted by group, their first column."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ends = pc.run_end_encode(batch.column(0), run_end_type=pa.int64()).run_ends
+        last = ends[-2].as_py() if len(ends) > 1 else 0
+        if last or waiting and waiting[-1].column(0)[-1].as_py() != batch.column(0)[0].as_py():
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def group_bounds(keys: pa.ChunkedArray) -> list[int]:
+    """Where each run of equal keys begins, and the end."""
+    return [0, *pc.run_end_encode(keys.combine_chunks(), run_end_type=pa.int64()).run_ends.to_pylist()]

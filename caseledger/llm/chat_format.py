@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseledger.llm.batches import whole_groups
+
 HEADER, FOOTER = "### ", "</turn>\n"
 TURN = re.compile(rb"### ((?:[^\\\n]|\\.)*)\n(.*?)</turn>\n", re.DOTALL)
 ESCAPED = re.compile(rb"\\(.)", re.DOTALL)
@@ -95,24 +97,6 @@ def assemble(turns: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([ids.take(pa.array(ends - 1)), formatted, turn_counts, *lists], names)
 
 
-def _by_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Assemble each conversation once all of its rows, which follow each other, are there."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        ends = pc.run_end_encode(batch.column(0), run_end_type=pa.int64()).run_ends
-        last = ends[-2].as_py() if len(ends) > 1 else 0
-        if waiting and (last or waiting[0].column(0)[-1].as_py() != batch.column(0)[0].as_py()):
-            yield assemble(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
-            waiting = []
-        elif last:
-            yield assemble(pa.Table.from_batches([batch.slice(0, last)]))
-        waiting.append(batch.slice(last))
-    if waiting:
-        yield assemble(pa.Table.from_batches(waiting))
-
-
 def format_conversations(
     turns: DataFrame,
     id_column: str = "conv_id",
@@ -126,6 +110,10 @@ def format_conversations(
     Turns come by turn number, nulls first; ties, by role and text. Repeated rows are turns like
     any other, null roles and texts are empty, and rows without an id make one conversation.
     """
+
+    def by_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(assemble, whole_groups(batches))
+
     role = F.replace(escape(F.col(role_column)), F.lit("\n"), F.lit("\\\n"))
     rows = turns.select(
         F.col(id_column).alias("id"),
@@ -135,7 +123,7 @@ def format_conversations(
     )
     rows = rows.repartition("id").sortWithinPartitions("id", "turn", "role", "text").drop("turn")
     schema = "formatted string, n_turns long, loss_starts array<long>, loss_lengths array<long>"
-    out = rows.mapInArrow(_by_conversation, f"id {rows.schema['id'].dataType.simpleString()}, {schema}")
+    out = rows.mapInArrow(by_conversation, f"id {rows.schema['id'].dataType.simpleString()}, {schema}")
     return out.withColumnRenamed("id", id_column)
 
 

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from caseledger.llm.batches import fresh_folder, read_table
+from caseledger.llm.batches import fresh_folder, read_table, row_key
 
 
 def shard_of_rank(rank: np.ndarray, rows: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,14 +32,14 @@ def shuffle_into_shards(
     """The rows of ``docs`` in random order: all its columns, ``shard`` and ``slot`` (gapless
     from 0 within a shard). Columns of those names in ``docs`` are replaced.
 
-    ``docs`` must be read from storage, so that a repeated task sees the same rows in the same
-    order. ``bucket_bytes`` bounds the text of a bucket; a single longer text is a bucket's
+    ``docs`` should come straight from files: rows are told apart by their places there.
+    ``bucket_bytes`` bounds the text of a bucket; a single longer text is a bucket's
     content as it is. Nulls are kept; with fewer rows than shards some shards stay empty.
     """
     docs = docs.drop("shard", "slot", "_bucket", "_before", "_rows")
     total = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     buckets = max(shards, -(-total // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), row_key(docs)), F.lit(buckets))
     order = Window.orderBy("_bucket")
     # One row per bucket: a few million for a hundred terabytes.
     sizes = docs.select(bucket.alias("_bucket")).groupBy("_bucket").count()
@@ -55,9 +56,9 @@ def shuffle_into_shards(
         kept = table.drop_columns(["_bucket", "_before", "_rows"]).take(pa.array(order))
         return kept.append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(slot, pa.int64()))
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    schema = StructType([StructField(f.name, f.dataType) for f in docs.schema]).add("shard", "int").add("slot", "long")
     scattered = docs.withColumn("_bucket", bucket).join(sizes, "_bucket")
-    return scattered.groupBy("_bucket").applyInArrow(shuffle, f"{fields}, shard int, slot long")
+    return scattered.groupBy("_bucket").applyInArrow(shuffle, schema)
 
 
 def write_shards(shuffled: DataFrame, path: str) -> None:

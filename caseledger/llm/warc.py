@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm.batches import fresh_folder, read_table
+from caseledger.llm.batches import fresh_folder, read_table, row_key
 
 END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD_ID = re.compile(r"<urn:page:(-?\d*):\d+>")
+RECORD_ID = re.compile(r"<urn:page:(-?\d*):-?\d+>")
 
 
 def resolve_revisits(pages: DataFrame, smallest: int = 1000, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html") -> DataFrame:
@@ -30,7 +30,7 @@ def resolve_revisits(pages: DataFrame, smallest: int = 1000, id_column: str = "p
 
     Of equal payloads of at least ``smallest`` bytes, the page with the largest id is the original;
     of repeated rows with that id, one. Null payloads are empty, null ids the smallest.
-    ``pages`` must be read from storage, so that rows keep their positions.
+    ``pages`` should come straight from files: rows are told apart by their places there.
     """
     payload = F.coalesce(payload_column, F.lit(""))
     rows = pages.select(
@@ -39,7 +39,7 @@ def resolve_revisits(pages: DataFrame, smallest: int = 1000, id_column: str = "p
         payload.alias("payload"),
         F.sha1(payload.cast("binary")).alias("digest"),
         F.octet_length(payload).cast("long").alias("size"),
-        F.monotonically_increasing_id().alias("row"),
+        row_key(pages).alias("row"),
     )
     headers = rows.where(F.col("size") >= smallest).groupBy("digest")
     originals = headers.agg(F.max(F.struct("page_id", "row")).alias("first"), F.count("*").alias("copies"))
