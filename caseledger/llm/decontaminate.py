@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from caseledger.llm.batches import bounded, read_table
 from caseledger.llm.shingles import MULTIPLIER, fold_texts
@@ -145,7 +146,7 @@ def find_leaks(
     blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) or 1
     none = F.array().cast("array<struct<item_id:bigint,edits:bigint>>")
     rows = docs.select(F.col(text_column).alias("_text"), none.alias("leaks"), *keep)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    schema = StructType([StructField(f.name, f.dataType) for f in rows.schema])
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         shared = docs.sparkSession.sparkContext.broadcast(tuple(index_passages([tuple(row) for row in part.collect()], edit_rate)))
@@ -160,7 +161,7 @@ def find_leaks(
                 ]
                 yield batch.set_column(1, "leaks", pa.array(leaks, pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int64()}))))
 
-        rows = rows.mapInArrow(mark, fields)
+        rows = rows.mapInArrow(mark, schema)
     return rows.drop("_text")
 
 

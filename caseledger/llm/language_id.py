@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from caseledger.llm.batches import bounded, read_table
 from caseledger.llm.shingles import SPACE, fold_texts
@@ -157,8 +158,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
 
     text = F.col(text_column)
     rows = docs.select(text.alias("_text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("_letters"), *keep)
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[2:]]
-    return rows.mapInArrow(identify, ", ".join([*fields, "lang_pred string, score double"]))
+    schema = StructType([StructField(f.name, f.dataType) for f in rows.schema[2:]])
+    return rows.mapInArrow(identify, schema.add("lang_pred", "string").add("score", "double"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
