@@ -49,7 +49,7 @@ def file_bytes(path: str | None, default_name: str) -> bytes:
         return file.read()
 
 
-def bounded(batch: pa.RecordBatch, column: int, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def bounded(batch: pa.RecordBatch, column: int, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``most`` bytes of ``column``, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
     start = total = 0

@@ -8,10 +8,10 @@ trainer draws whole batches, nothing is padded and no sequence crosses documents
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,9 @@ from tokenizers import Tokenizer
 from caseledger.llm.batches import bounded, file_bytes, read_table
 
 #: Words remembered by a worker; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
+#: After a letter, any of these begins a new pre-token.
+MARKS = ",.;:!?"
 #: A space here always begins a new pre-token of a byte-level BPE.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -30,26 +32,47 @@ class Irregular(Exception):
 
 
 class WordIds(dict):
-    """Packed ids (little-endian, 32 bits) of each word with the space before it."""
+    """Packed ids (little-endian, 32 bits) of each word with the space before it.
+
+    A word with marks behind it, or words with one line break between them, are put together
+    from the ids of their parts, so that few strings go through the tokenizer."""
 
     def __init__(self, tokenizer: bytes):
         self.library = Tokenizer.from_buffer(tokenizer)
         self.library.no_truncation()
         self.library.no_padding()
+        self.unspaced: dict[str, bytes] = {"\n": self.encode("\n")}
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids := self.library.encode(text, add_special_tokens=False).ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise Irregular
-        self[word] = ids = self.encode(f" {word}")
+        before, line, after = word.rpartition("\n")
+        if line and not before[-1:].isspace() and before:
+            return self[before] + self.unspaced["\n"] + self.without_space(after)
+        stem = word.rstrip(MARKS)
+        if stem != word and stem[-1:].isalpha():
+            ids = self[stem] + self.without_space(word[len(stem) :])
+        else:
+            ids = self.encode(f" {word}")
+        self[word] = ids
+        return ids
+
+    def without_space(self, word: str) -> bytes:
+        if (ids := self.unspaced.get(word)) is None:
+            stem = word.rstrip(MARKS)
+            if stem != word and stem[-1:].isalpha():
+                return self.without_space(stem) + self.without_space(word[len(stem) :])
+            self.unspaced[word] = ids = self.encode(word)
         return ids
 
     def of_text(self, text: str) -> bytes:
         """The ids that the library gives for the whole text."""
-        if len(self) > REMEMBERED:
+        if len(self) + len(self.unspaced) > REMEMBERED:
             self.clear()
+            self.unspaced = {"\n": self.encode("\n")}
         first, *words = text.split(" ")
         try:
             if not first or first[-1].isspace():
@@ -57,7 +80,8 @@ class WordIds(dict):
             return b"".join([self.encode(first), *map(self.__getitem__, words)])
         except Irregular:
             first, *words = BETWEEN_WORDS.split(text)
-            return b"".join([self.encode(first), *(self.encode(f" {word}") for word in words)])
+            regular = lambda word: word and not word[0].isspace() and not word[-1].isspace()
+            return b"".join([self.encode(first), *(self[w] if regular(w) else self.encode(f" {w}") for w in words)])
 
 
 @lru_cache(maxsize=1)

@@ -23,7 +23,7 @@ from caseledger.llm.batches import file_bytes, read_table
 WORD_START = "▁"  # how the models write a space
 PRE_TOKEN = re.compile(" +[^ ]*")
 #: Pre-tokens remembered by a worker; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Longer texts are cut into parts of about this many characters, between pre-tokens.
 PART = 4 << 20
 
