@@ -148,7 +148,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, query_blo
     the ``k`` other rows with the highest inner products, ties to the smaller ``vec_id``, as
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Only vectors of as many components are compared; with fewer than ``k`` others, all are
+    Inner products must fit into a long. Only vectors of as many components are compared; with fewer than ``k`` others, all are
     returned. Rows without id or vector, or with a null component, take no part. A repeated row is a
     row of its own. ``vectors`` should come straight from files: rows are told apart by their places there.
     """

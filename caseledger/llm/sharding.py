@@ -56,7 +56,7 @@ def shuffle_into_shards(
         kept = table.drop_columns(["_bucket", "_before", "_rows"]).take(pa.array(order))
         return kept.append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(slot, pa.int64()))
 
-    schema = StructType([StructField(f.name, f.dataType) for f in docs.schema]).add("shard", "int").add("slot", "long")
+    schema = StructType([StructField(f.name, f.dataType) for f in docs.schema]).add("shard", "integer").add("slot", "long")
     scattered = docs.withColumn("_bucket", bucket).join(sizes, "_bucket")
     return scattered.groupBy("_bucket").applyInArrow(shuffle, schema)
 
