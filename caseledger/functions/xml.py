@@ -17,7 +17,7 @@ _ROOT_OPEN = "<payload>"
 _ROOT_CLOSE = "</payload>"
 _DECLARATION = r"^\s*<\?xml[^>]*\?>"
 _CORRUPT = "_corrupt_record"
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "ignoreSurroundingSpaces": "false"}
 
 # auditElement/field nodes with their name attribute and set and unset choices.
 AUDIT_SCHEMA = (

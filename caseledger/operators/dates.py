@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseledger.functions.text import fold, has_text, same_text
+from caseledger.sources.sinks import new_run_id, publish_table, shared_dir
 from caseledger.sources.tables import Tables
 
 Scope = DataFrame | Column | None
@@ -117,8 +118,21 @@ def document_dates_job(spark, root: str) -> DataFrame:
     return document_dates(Tables(spark, root).docs)
 
 
-def backup_dates_job(spark, root: str) -> DataFrame:
-    return backup_dates(Tables(spark, root).docs)
+def backup_path(spark, run_id: str) -> str:
+    return f"{shared_dir(spark)}/caseledger/backups/document_dates/{run_id}"
+
+
+def write_backup(spark, docs: DataFrame, scope: Scope = None, run_id: str | None = None) -> DataFrame:
+    """Write the scoped documents' dates as a table named by ``run_id`` and return it as written;
+    an existing backup is never replaced."""
+    path = backup_path(spark, run_id or new_run_id("dates"))
+    backup = backup_dates(docs, scope)
+    publish_table(backup, path, mode="errorifexists")
+    return spark.read.schema(backup.schema).parquet(path)
+
+
+def backup_dates_job(spark, root: str, run_id: str | None = None) -> DataFrame:
+    return write_backup(spark, Tables(spark, root).docs, run_id=run_id)
 
 
 def family_head_dates_job(spark, root: str) -> DataFrame:

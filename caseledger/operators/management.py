@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from caseledger import config
 from caseledger.functions.text import fold, fold_value, has_text, same_text, text_differs, text_in
+from caseledger.sources.sinks import job_dir
 from caseledger.sources.tables import Tables, columns_of
 
 MGMT_COLUMNS = columns_of("mgmt_objects")
@@ -412,8 +413,16 @@ def new_workspaces_job(spark, root: str) -> DataFrame:
     return new_workspaces(t.workspaces, t.mgmt_objects)
 
 
-def workspace_load_file_job(spark, root: str) -> DataFrame:
-    return workspace_load_file(new_workspaces_job(spark, root))
+def write_load_file(spark, lines: DataFrame, path: str) -> DataFrame:
+    """Write the load file as one sorted text file and return its lines. One task writes it: it has a
+    line for each new workspace, and its readers take a single file."""
+    lines.coalesce(1).sortWithinPartitions("line").write.mode("overwrite").text(path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def workspace_load_file_job(spark, root: str, run_id: str | None = None) -> DataFrame:
+    lines = workspace_load_file(new_workspaces_job(spark, root))
+    return write_load_file(spark, lines, f"{job_dir(spark, 'workspace_load_file', run_id)}/lines")
 
 
 def sync_created_by_job(spark, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.operators import dates, families, images
-from caseledger.sources.sinks import job_dir, new_run_id, publish_table, shared_dir
+from caseledger.sources.sinks import job_dir, new_run_id, publish_table
 from caseledger.sources.tables import Tables, columns_of, schema_of
 
 _KEYS = ["workspace_id", "artifact_id"]
@@ -33,10 +33,6 @@ def _replace_columns(table: DataFrame, keys: list[str], new_values: DataFrame, c
     )
 
 
-def backup_path(spark: SparkSession, run_id: str) -> str:
-    return f"{shared_dir(spark)}/caseledger/backups/document_dates/{run_id}"
-
-
 def document_date_fill(
     spark: SparkSession, root: str, scope: dates.Scope = None, run_id: str | None = None
 ) -> DataFrame:
@@ -44,7 +40,7 @@ def document_date_fill(
     then write the next docs with filled primary and sort dates."""
     run_id = run_id or new_run_id("dates")
     docs = Tables(spark, root).docs
-    publish_table(dates.backup_dates(docs, scope), backup_path(spark, run_id), mode="errorifexists")
+    dates.write_backup(spark, docs, scope, run_id)
     next_dates = dates.fill_dates(docs, scope)
     folder = job_dir(spark, "document_date_fill", run_id)
     next_docs = _replace_columns(docs, _KEYS, next_dates, ["primary_date", "sort_date"])

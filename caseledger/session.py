@@ -1,11 +1,10 @@
 """Spark settings these jobs are designed for.
 
-The jobs never hint a broadcast. Small sides (qualifying workspaces, ledger keys,
-pick-lists) are broadcast by adaptive execution once a stage has run and its real size
-is known; with ``spark.sql.autoBroadcastJoinThreshold`` at -1 no join is broadcast on a
-size estimate, so nothing that grows with the data is broadcast by accident. Skewed join
-partitions are split at run time, and partitions are coalesced or split toward the
-advisory size.
+The jobs never hint a broadcast: Spark broadcasts a side only if its size is known to be
+below a threshold. Catalog-sized tables (workspaces, pick-lists) are then planned as
+broadcasts, so the large side isn't shuffled to meet them; sides whose size shows only at
+run time are broadcast by adaptive execution. Skewed join partitions are split at run time,
+and partitions are coalesced or split toward the advisory size.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "10m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
 }

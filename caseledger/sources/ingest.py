@@ -23,7 +23,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.sources.sinks import shared_dir
+from caseledger.sources.sinks import path_exists, shared_dir
 from caseledger.sources.tables import columns_of, read_table_stream, schema_of
 
 BATCH = "batch_id"
@@ -31,6 +31,8 @@ BATCH = "batch_id"
 # Version of the landed layout and of the checkpoint that goes with it. A new layout
 # lands into a new folder, so no run ever resumes a checkpoint of another layout.
 LAYOUT = "batch-folders-1"
+# Source files taken by one micro-batch of a backlog.
+FILES_PER_BATCH = 1000
 REQUIRED = ("workspace_id", "record_id", "artifact_id", "user_id", "action", "ts")
 
 
@@ -44,19 +46,16 @@ def rejection_reason(required=REQUIRED) -> Column:
 def _batch_writer(landing: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_reason", rejection_reason())
-        rows.persist()
-        try:
-            valid = rows.filter(F.col("_reason").isNull()).drop("_reason")
-            (
-                valid.hint("rebalance", "workspace_id")
-                .write.mode("overwrite")
-                .partitionBy("workspace_id")
-                .parquet(f"{landing}/{BATCH}={batch_id}")
-            )
-            rejected = rows.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-            rejected.write.mode("overwrite").parquet(f"{quarantine}/{BATCH}={batch_id}")
-        finally:
-            rows.unpersist()
+        valid = rows.filter(F.col("_reason").isNull()).drop("_reason")
+        (
+            valid.hint("rebalance", "workspace_id")
+            .write.mode("overwrite")
+            .partitionBy("workspace_id")
+            .parquet(f"{landing}/{BATCH}={batch_id}")
+        )
+        # Reads the batch's files again rather than caching them: only key columns decide.
+        rejected = rows.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+        rejected.write.mode("overwrite").parquet(f"{quarantine}/{BATCH}={batch_id}")
 
     return write
 
@@ -67,9 +66,9 @@ def land_audit_records(
     landing: str,
     quarantine: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Land ``<source_root>/audit_records.parquet``; returns the landed table."""
+    """Land ``<source_root>/audit_records.parquet`` in bounded batches; returns the landed table."""
     source = read_table_stream(spark, source_root, "audit_records", max_files_per_trigger)
     query = (
         source.writeStream.foreachBatch(_batch_writer(landing, quarantine))
@@ -83,7 +82,9 @@ def land_audit_records(
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """The landed table: every ``batch_id=N`` folder under ``landing``, columns in
-    declared order."""
+    declared order; empty before the first batch."""
+    if not path_exists(spark, landing):
+        return spark.createDataFrame([], schema_of("audit_records"))
     return (
         spark.read.schema(schema_of("audit_records"))
         .option("basePath", landing)

@@ -27,19 +27,20 @@ from caseledger import config
 from caseledger.functions.measures import gigabytes
 from caseledger.functions.xml import mentioned_field_ids
 from caseledger.operators.billing import app_workspaces
-from caseledger.sources.sinks import shared_dir
+from caseledger.sources.sinks import path_exists, shared_dir
 from caseledger.sources.tables import Tables, read_table_stream
 
 BATCH = "batch_id"
 
 # Version of the stream jobs' state and changelog layout; a change of either starts a
 # new checkpoint instead of resuming one it cannot read.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
-def stream_dir(spark: SparkSession, job: str, root: str) -> str:
-    """Stable folder of a stream job over ``root``: its checkpoint and changelog live here."""
-    digest = hashlib.sha1(root.encode()).hexdigest()[:12]
+def stream_dir(spark: SparkSession, job: str, root: str, *parameters: object) -> str:
+    """Stable folder of a stream job over ``root`` with these parameters: its checkpoint and
+    changelog live here, so another parameter never continues a result that isn't its own."""
+    digest = hashlib.sha1("|".join([root, *map(repr, parameters)]).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/caseledger/streams/{job}/v{STATE_VERSION}/{digest}"
 
 
@@ -66,7 +67,9 @@ def run_to_completion(aggregated: DataFrame, folder: str, name: str) -> None:
 
 
 def latest(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
-    """Current result: each group's values from the newest batch that changed it."""
+    """Current result: each group's values from the newest batch that changed it; empty before the first."""
+    if not path_exists(spark, f"{folder}/changelog"):
+        return spark.createDataFrame([], schema)
     log = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(f"{folder}/changelog")
     newest = F.max_by(F.struct(*values), F.col(BATCH))
     return log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col("_v")[v].alias(v) for v in values])
@@ -104,7 +107,7 @@ def imaged_pages_stream(
     Events are deduplicated per ``(workspace, month, document)`` in state, then joined to
     the static documents of qualifying workspaces, so each document counts once a month.
     """
-    folder = stream_dir(spark, "imaged_pages", root)
+    folder = stream_dir(spark, "imaged_pages", root, app, action)
     t = Tables(spark, root)
     counted_docs = (
         t.docs.filter(F.col("image_count").isNotNull() & F.col("processing_file_id").isNotNull())
@@ -136,7 +139,7 @@ def edited_documents_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct edited documents per workspace, user, field and timestamp, from the audit feed."""
-    folder = stream_dir(spark, "edited_documents", root)
+    folder = stream_dir(spark, "edited_documents", root, action)
     keys = ["workspace_id", "user_id", "field_id", "ts"]
     mentions = (
         read_table_stream(spark, root, "audit_records", max_files_per_trigger)

@@ -4,6 +4,7 @@ accumulating, backups refuse to be overwritten, and a backfill equals month-by-m
 import pytest
 
 from caseledger.operators import dates, families, images, management
+from caseledger.operators import dates
 from caseledger.plans import billing_run, document_jobs, management_run
 from caseledger.sources.sinks import job_dir
 from caseledger.sources.tables import Tables
@@ -106,7 +107,7 @@ def test_load_file_is_one_sorted_text_file(spark, sf001):
 def test_date_fill_backs_up_first_and_refuses_reuse(spark, sf001):
     result = document_jobs.document_date_fill(spark, sf001, run_id="dates-test")
     assert_same(result, sf001, dates.DOCUMENT_DATE_FILL_SQL)
-    backup = spark.read.parquet(document_jobs.backup_path(spark, "dates-test"))
+    backup = spark.read.parquet(dates.backup_path(spark, "dates-test"))
     assert_same(backup, sf001, dates.BACKUP_DATES_SQL)
     with pytest.raises(Exception):
         document_jobs.document_date_fill(spark, sf001, run_id="dates-test")
