@@ -62,6 +62,9 @@ DEFAULT_MONTH = "2026-11"
 DEFAULT_BACKFILL_MONTHS = ("2026-10", "2026-11", "2026-12")
 DEFAULT_WIDE_MONTHS = ("2026-10", "2026-11")
 
+# Moment to which document tags are restored.
+DEFAULT_RESTORE_CUTOFF = "2026-12-01 00:00:00"
+
 # Report-name prefix and user-name fragment of the standard audit and term lookups.
 DEFAULT_TERM_REPORT_PREFIX = "202611"
 DEFAULT_USER_FRAGMENT = "wyn"

@@ -256,7 +256,7 @@ def linked_storage_split(stats: DataFrame, ledger: DataFrame, month: str, period
     return linked_storage_split_by_month(stats, ledger, {month: period}).drop("billing_month")
 
 
-def billable_users(
+def billable_accounts(
     workspaces: DataFrame,
     registry: DataFrame,
     user_groups: DataFrame,
@@ -264,8 +264,8 @@ def billable_users(
     admin_groups: Sequence[str] = config.ADMIN_GROUPS,
     excluded_email_parts: Sequence[str] = config.EXCLUDED_EMAIL_PARTS,
 ) -> DataFrame:
-    """Distinct ``(workspace_id, email, user_name)`` of enabled, non-administrative users
-    reaching a registered workspace through a shared, non-admin group."""
+    """``(workspace_id, user_id, email, user_name)`` of enabled, non-administrative accounts
+    reaching a registered workspace, once for each shared, non-admin group."""
     workspace_groups = (
         workspaces.join(registry.select("workspace_id"), "workspace_id", "left_semi")
         .select("workspace_id", F.explode("group_ids").alias("group_id"))
@@ -279,17 +279,27 @@ def billable_users(
     members = (
         user_accounts.filter(keep)
         .select(
+            "user_id",
             "email",
             person_name("last_name", "first_name").alias("user_name"),
             F.explode("group_ids").alias("group_id"),
         )
         .join(ordinary, "group_id", "left_semi")
     )
-    return (
-        workspace_groups.join(members, "group_id")
-        .select("workspace_id", "email", "user_name")
-        .distinct()
-    )
+    return workspace_groups.join(members, "group_id").select("workspace_id", "user_id", "email", "user_name")
+
+
+def billable_users(
+    workspaces: DataFrame,
+    registry: DataFrame,
+    user_groups: DataFrame,
+    user_accounts: DataFrame,
+    admin_groups: Sequence[str] = config.ADMIN_GROUPS,
+    excluded_email_parts: Sequence[str] = config.EXCLUDED_EMAIL_PARTS,
+) -> DataFrame:
+    """Distinct ``(workspace_id, email, user_name)`` of the billable accounts."""
+    accounts = billable_accounts(workspaces, registry, user_groups, user_accounts, admin_groups, excluded_email_parts)
+    return accounts.select("workspace_id", "email", "user_name").distinct()
 
 
 def user_summary(users: DataFrame, legacy_format: bool = False) -> DataFrame:

@@ -40,12 +40,14 @@ def search_scope(docs: DataFrame, scope: Scope = None) -> DataFrame:
     return _in_scope(docs, scope).filter("_scoped").drop("_scoped")
 
 
+def family_key() -> Column:
+    """A document's family group, or its own control number if it belongs to none."""
+    return F.when(has_text("family_group"), F.col("family_group")).otherwise(F.col("control_number"))
+
+
 def _dated(docs: DataFrame) -> DataFrame:
-    family_key = F.when(has_text("family_group"), F.col("family_group")).otherwise(
-        F.col("control_number")
-    )
     best = F.coalesce("sent_at", "received_at", "modified_at", "created_at")
-    return docs.withColumn("family_key", family_key).withColumn("best_date", best)
+    return docs.withColumn("family_key", family_key()).withColumn("best_date", best)
 
 
 def document_dates(docs: DataFrame, scope: Scope = None) -> DataFrame:

@@ -76,11 +76,17 @@ def latest_productions(artifacts: DataFrame) -> DataFrame:
     )
 
 
+def produced_files(doc_files: DataFrame, targets: DataFrame) -> DataFrame:
+    """Files in their workspace's target production."""
+    return doc_files.filter(F.col("production_id").isNotNull()).join(
+        targets.select("workspace_id", "production_id"), ["workspace_id", "production_id"], "left_semi"
+    )
+
+
 def production_documents(docs: DataFrame, doc_files: DataFrame, targets: DataFrame) -> DataFrame:
     """Documents with at least one file in their workspace's target production."""
     produced = (
-        doc_files.filter(F.col("production_id").isNotNull())
-        .join(targets.select("workspace_id", "production_id"), ["workspace_id", "production_id"], "left_semi")
+        produced_files(doc_files, targets)
         .select("workspace_id", F.col("document_id").alias("artifact_id"), "production_id")
         .distinct()
     )

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseledger import config
+from caseledger.config import Period, month_period
 from caseledger.functions.text import fold
+from caseledger.operators.billing import BILLABLE_USERS_SQL, billable_accounts
 from caseledger.sources.sinks import job_dir, publish_table
 from caseledger.sources.tables import Tables
 
@@ -61,9 +63,29 @@ def clean_links(links: DataFrame) -> DataFrame:
     return links.filter(~F.col("choice_id").eqNullSafe(0)).distinct()
 
 
+def unused_access(accounts: DataFrame, audit: DataFrame, period: Period) -> DataFrame:
+    """Billable users none of whose accounts did anything in the workspace during ``period``, with
+    the time they last did. ``accounts`` are rows of ``billable_accounts``."""
+    before = F.col("ts") < F.lit(period.start).cast("timestamp_ntz")
+    activity = (
+        audit.filter(F.col("ts") <= F.lit(period.end).cast("timestamp_ntz"))
+        .groupBy("workspace_id", "user_id")
+        .agg(F.max(F.when(before, F.col("ts"))).alias("last_active"), F.bool_or(~before).alias("active"))
+    )
+    users = accounts.distinct().join(activity, ["workspace_id", "user_id"], "left").groupBy("workspace_id", "email", "user_name")
+    found = users.agg(F.max("last_active").alias("last_active"), F.bool_or("active").alias("active"))
+    return found.filter(~F.coalesce("active", F.lit(False))).drop("active")
+
+
 # Jobs over the standard tables.
 
 
+def unused_access_job(spark, root: str, month: str = config.DEFAULT_MONTH) -> DataFrame:
+    t = Tables(spark, root)
+    accounts = billable_accounts(t.workspaces, t.registry, t.user_groups, t.user_accounts)
+    return unused_access(accounts, t.audit_records, month_period(month))
+
+
 def billing_month_compare_job(spark, root: str, month: str = config.DEFAULT_MONTH) -> DataFrame:
     return compare_months(Tables(spark, root).ledger, month)
 
@@ -78,3 +100,14 @@ def choice_link_duplicates_job(spark, root: str, run_id: str | None = None) -> D
     links = Tables(spark, root).choice_links
     publish_table(clean_links(links), f"{job_dir(spark, 'choice_link_duplicates', run_id)}/choice_links")
     return faulty_links(links)
+
+
+# Reference SQL (DuckDB), over views named like the tables.
+
+UNUSED_ACCESS_SQL = f"""
+WITH accounts AS ({BILLABLE_USERS_SQL.replace("SELECT email,", "SELECT user_id, email,").replace("ug.email,", "ug.user_id, ug.email,")})
+SELECT u.workspace_id, u.email, u.user_name, max(a.ts) FILTER (WHERE a.ts < TIMESTAMP '2026-11-01') AS last_active
+FROM accounts u LEFT JOIN audit_records a ON a.workspace_id = u.workspace_id AND a.user_id = u.user_id
+GROUP BY u.workspace_id, u.email, u.user_name
+HAVING count(a.ts) FILTER (WHERE a.ts >= TIMESTAMP '2026-11-01' AND a.ts < TIMESTAMP '2026-12-01') = 0
+"""
