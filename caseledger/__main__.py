@@ -35,6 +35,10 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--run-id", default=None, help="name of this run's output folder")
         if name in ("monthly-billing", "workspace-delete", "workspace-archive"):
             job.add_argument("--month", default=config.DEFAULT_MONTH)
+            job.add_argument("--after", help="published run to go on with, such as monthly_billing/november")
+        if name in ("workspace-delete", "workspace-archive"):
+            job.add_argument("--ids", nargs="+", type=int, help="workspaces; by default those that the catalog calls for")
+            job.add_argument("--end-date", help="date to stamp; by default the month's last day")
         if name == "backfill":
             job.add_argument("--months", nargs="+", default=list(config.DEFAULT_BACKFILL_MONTHS))
     return parser
@@ -44,15 +48,15 @@ def run(spark: SparkSession, args: argparse.Namespace):
     """The job's main result as a DataFrame (its outputs are already published)."""
     root, run_id = args.root, args.run_id
     if args.job == "monthly-billing":
-        return billing_run.run_monthly_billing(spark, root, args.month, run_id)
+        return billing_run.run_monthly_billing(spark, root, args.month, run_id, args.after)
     if args.job == "backfill":
         return billing_run.billing_backfill(spark, root, args.months, run_id)
     if args.job == "registry-refresh":
         return billing_run.registry_refresh(spark, root, run_id)
-    if args.job == "workspace-delete":
-        return billing_run.workspace_delete(spark, root, month=args.month, run_id=run_id)
-    if args.job == "workspace-archive":
-        return billing_run.workspace_archive(spark, root, month=args.month, run_id=run_id)
+    if args.job in ("workspace-delete", "workspace-archive"):
+        job = billing_run.workspace_delete if args.job == "workspace-delete" else billing_run.workspace_archive
+        ids = args.ids and spark.createDataFrame([(i,) for i in args.ids], "workspace_id bigint")
+        return job(spark, root, ids, args.month, args.end_date, run_id, args.after)
     if args.job == "management-sync":
         return management_run.run_management_sync(spark, root, run_id)
     if args.job == "date-fill":

@@ -1,10 +1,9 @@
 """Monthly metering: storage, published data, users, translation units and imaged pages.
 
 Every meter is one aggregation over all workspaces. Large tables (statistics, artifacts,
-documents, audit records) are filtered to the period and reduced by partial aggregation
-before any shuffle; the catalog-sized sides (qualifying workspaces, ledger keys) are
-joined with ``left_semi`` so adaptive execution can broadcast them once their measured
-size is below the broadcast threshold, and shuffle otherwise.
+documents, audit records) are filtered to the period and reduced to a few rows per workspace
+first. Only these rows meet the catalog or the ledger, so no raw row is shuffled by its
+workspace alone, however large one workspace is.
 """
 
 from __future__ import annotations
@@ -48,12 +47,12 @@ def _qualifying(workspaces: DataFrame, app: str) -> DataFrame:
 
 def storage_peaks(stats: DataFrame, ledger: DataFrame, period: Period) -> DataFrame:
     """Peak ``gb(billable_bytes)`` per workspace, date key and cold state, for ledger workspaces."""
-    in_ledger = ledger.select("workspace_id")
-    samples = stats.filter(in_period("ts", period)).join(in_ledger, "workspace_id", "left_semi")
-    peaks = samples.groupBy("workspace_id", "date_key", "cold_state").agg(
-        F.max("billable_bytes").alias("peak_bytes")
+    peaks = (
+        stats.filter(in_period("ts", period))
+        .groupBy("workspace_id", "date_key", "cold_state")
+        .agg(F.max("billable_bytes").alias("peak_bytes"))
     )
-    return peaks.select(
+    return peaks.join(ledger.select("workspace_id"), "workspace_id", "left_semi").select(
         "workspace_id", "date_key", "cold_state", gigabytes("peak_bytes").alias("peak_gb")
     )
 
@@ -95,17 +94,24 @@ def storage_aggregates_by_month(stats: DataFrame, ledger: DataFrame, periods: Pe
     (month rows without an archive size, non-NULL bytes) and the repository peak, one
     small row per (workspace, month) that both the billable size and the repository
     split are read from."""
-    month_rows = ledger.filter(F.col("billing_month").isin(list(periods))).select(
-        "workspace_id", "billing_month", F.col("archive_gb").isNull().alias("_open")
+    keys = ["workspace_id", "billing_month"]
+    month_rows = (
+        ledger.filter(F.col("billing_month").isin(list(periods)))
+        .groupBy(*keys)
+        .agg(F.bool_or(F.col("archive_gb").isNull()).alias("_open"))
     )
-    samples = _labelled(stats, "ts", periods).join(month_rows, ["workspace_id", "billing_month"])
-    billable = F.col("_open") & F.col("billable_bytes").isNotNull()
-    return samples.groupBy("workspace_id", "billing_month").agg(
-        F.max(F.when(billable, F.col("billable_bytes"))).alias("peak_bytes"),
-        F.max(billable).alias("_has_billable"),
+    peaks = _labelled(stats, "ts", periods).groupBy(*keys).agg(
+        F.max("billable_bytes").alias("_peak"),
         F.max(F.when(F.col("is_repository"), F.col("linked_bytes"))).alias("linked_bytes"),
         F.max(F.coalesce(F.col("is_repository"), F.lit(False))).alias("_has_repository"),
     )
+    return peaks.join(month_rows, keys).select(
+        *keys,
+        F.when(F.col("_open"), F.col("_peak")).alias("peak_bytes"),
+        (F.col("_open") & F.col("_peak").isNotNull()).alias("_has_billable"),
+        "linked_bytes",
+        "_has_repository",
+    )
 
 
 def billable_from_aggregates(aggregates: DataFrame) -> DataFrame:
@@ -127,10 +133,10 @@ def published_size_by_month(
         artifacts.filter(F.col("artifact_type") == "ProcessingDataSource"), "created_on", periods
     )
     sums = (
-        sources.join(_qualifying(workspaces, app), "workspace_id", "left_semi")
-        .groupBy("workspace_id", "billing_month")
+        sources.groupBy("workspace_id", "billing_month")
         .agg(F.sum("published_bytes").alias("bytes"))
         .filter(F.col("bytes").isNotNull())
+        .join(_qualifying(workspaces, app), "workspace_id", "left_semi")
     )
     return sums.select("workspace_id", "billing_month", gigabytes("bytes").alias("published_gb"))
 
@@ -145,16 +151,17 @@ def translation_daily_by_month(
     """
     docs = _labelled(
         artifacts.filter(F.col("artifact_type") == "TranslatedDocument"), "created_on", periods
-    ).join(_qualifying(workspaces, app), "workspace_id", "left_semi")
+    )
     per_doc = docs.select(
         "workspace_id",
         "billing_month",
         F.date_format("created_on", "MM/dd/yyyy").alias("day"),
         translation_units("translated_text").alias("units"),
     )
-    return per_doc.groupBy("workspace_id", "billing_month", "day").agg(
+    daily = per_doc.groupBy("workspace_id", "billing_month", "day").agg(
         F.count(F.lit(1)).alias("document_count"), F.sum("units").alias("units")
     )
+    return daily.join(_qualifying(workspaces, app), "workspace_id", "left_semi")
 
 
 def translation_units_by_month(daily: DataFrame) -> DataFrame:
@@ -187,12 +194,12 @@ def imaged_pages_by_month(
     counted = (
         docs.filter(F.col("image_count").isNotNull() & F.col("processing_file_id").isNotNull())
         .select("workspace_id", "artifact_id", "image_count")
-        .join(_qualifying(workspaces, app), "workspace_id", "left_semi")
         .join(imaged, ["workspace_id", "artifact_id"])
     )
-    return counted.groupBy("workspace_id", "billing_month").agg(
+    pages = counted.groupBy("workspace_id", "billing_month").agg(
         F.sum("image_count").cast("bigint").alias("page_count")
     )
+    return pages.join(_qualifying(workspaces, app), "workspace_id", "left_semi")
 
 
 def split_from_aggregates(aggregates: DataFrame) -> DataFrame:

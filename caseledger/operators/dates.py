@@ -74,8 +74,8 @@ def family_head_dates(dated: DataFrame) -> DataFrame:
     return heads.select("workspace_id", "family_key", "artifact_id", "control_number", "best_date")
 
 
-def fill_dates(docs: DataFrame, scope: Scope = None) -> DataFrame:
-    """Next ``(workspace_id, artifact_id, primary_date, sort_date)`` of every document.
+def with_filled_dates(docs: DataFrame, scope: Scope = None) -> DataFrame:
+    """The documents with their next primary and sort dates; other columns are unchanged.
 
     The earliest head date of each family comes from one window over
     ``(workspace, folded family key)``: the documents are scanned and shuffled once. A
@@ -96,7 +96,13 @@ def fill_dates(docs: DataFrame, scope: Scope = None) -> DataFrame:
         F.col("primary_date")
     )
     sort = F.when(scoped & F.col("sort_date").isNull(), head_date).otherwise(F.col("sort_date"))
-    return marked.select(*_KEYS, primary.alias("primary_date"), sort.alias("sort_date"))
+    filled = {"primary_date": primary.alias("primary_date"), "sort_date": sort.alias("sort_date")}
+    return marked.select(*[filled.get(c, F.col(c)) for c in docs.columns])
+
+
+def fill_dates(docs: DataFrame, scope: Scope = None) -> DataFrame:
+    """Next ``(workspace_id, artifact_id, primary_date, sort_date)`` of every document."""
+    return with_filled_dates(docs, scope).select(*_KEYS, "primary_date", "sort_date")
 
 
 def fill_primary_date(docs: DataFrame, scope: Scope = None) -> DataFrame:

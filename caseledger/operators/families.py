@@ -116,14 +116,14 @@ def family_children(roles: DataFrame, legacy_format: bool = False) -> DataFrame:
     )
 
 
-def link_families(
+def with_family_links(
     docs: DataFrame,
     doc_files: DataFrame,
     targets: DataFrame,
     keep_stale: bool = False,
     legacy_format: bool = False,
 ) -> DataFrame:
-    """Next ``(workspace_id, artifact_id, parent_bates, child_bates)`` of every document.
+    """The documents with their next parent and child Bates; other columns are unchanged.
 
     Produced parents get their family's child list and no parent; produced attachments
     get the family key when their family has a list, and no child list; documents
@@ -183,16 +183,20 @@ def link_families(
         parent.cast("string").alias("_parent"),
         child.cast("string").alias("_child"),
     )
-    joined = docs.select("workspace_id", "artifact_id", "parent_bates", "child_bates").join(
-        new_values, ["workspace_id", "artifact_id"], "left"
-    )
     scoped = F.col("_scoped").isNotNull()
-    return joined.select(
-        "workspace_id",
-        "artifact_id",
-        F.when(scoped, F.col("_parent")).otherwise(F.col("parent_bates")).alias("parent_bates"),
-        F.when(scoped, F.col("_child")).otherwise(F.col("child_bates")).alias("child_bates"),
-    )
+    links = {
+        c: F.when(scoped, F.col(new)).otherwise(F.col(c)).alias(c)
+        for c, new in (("parent_bates", "_parent"), ("child_bates", "_child"))
+    }
+    joined = docs.join(new_values, ["workspace_id", "artifact_id"], "left")
+    return joined.select(*[links.get(c, F.col(c)) for c in docs.columns])
+
+
+def link_families(docs: DataFrame, doc_files: DataFrame, targets: DataFrame, **options: bool) -> DataFrame:
+    """Next ``(workspace_id, artifact_id, parent_bates, child_bates)`` of every document; ``options``
+    are those of ``with_family_links``."""
+    linked = with_family_links(docs, doc_files, targets, **options)
+    return linked.select("workspace_id", "artifact_id", "parent_bates", "child_bates")
 
 
 def orphan_attachments(docs: DataFrame, doc_files: DataFrame, targets: DataFrame) -> DataFrame:

@@ -83,8 +83,8 @@ def file_extension(filename: str = "filename") -> F.Column:
     return F.lower(F.regexp_extract(F.col(filename), _EXTENSION, 1))
 
 
-def replacement_paths(images: DataFrame, base: str = config.REPLACEMENT_IMAGE_ROOT) -> DataFrame:
-    """``base\\<workspace>\\<production>\\<bates><ext>``; NULL parts add nothing."""
+def with_new_location(images: DataFrame, base: str = config.REPLACEMENT_IMAGE_ROOT) -> DataFrame:
+    """Adds ``new_location``: ``base\\<workspace>\\<production>\\<bates><ext>``; NULL parts add nothing."""
     location = F.concat_ws(
         "",
         F.lit(base.rstrip("\\") + "\\"),
@@ -95,7 +95,12 @@ def replacement_paths(images: DataFrame, base: str = config.REPLACEMENT_IMAGE_RO
         F.col("bates_number"),
         file_extension(),
     )
-    return images.select("workspace_id", "file_id", "guid", location.alias("new_location"))
+    return images.withColumn("new_location", location)
+
+
+def replacement_paths(images: DataFrame, base: str = config.REPLACEMENT_IMAGE_ROOT) -> DataFrame:
+    """The new location of each selected image."""
+    return with_new_location(images, base).select("workspace_id", "file_id", "guid", "new_location")
 
 
 def image_extensions(images: DataFrame) -> DataFrame:
@@ -104,17 +109,13 @@ def image_extensions(images: DataFrame) -> DataFrame:
 
 
 def apply_image_locations(doc_files: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Next location of every file: replaced where workspace, file id and GUID all match."""
+    """The files with their next location: replaced where workspace, file id and GUID all match."""
     new = replacements.select("workspace_id", "file_id", "guid", "new_location").dropDuplicates(
         ["workspace_id", "file_id", "guid"]
     )
     joined = doc_files.join(new, ["workspace_id", "file_id", "guid"], "left")
-    return joined.select(
-        "workspace_id",
-        "file_id",
-        "guid",
-        F.coalesce(F.col("new_location"), F.col("location")).alias("location"),
-    )
+    location = F.coalesce("new_location", "location").alias("location")
+    return joined.select(*[location if c == "location" else F.col(c) for c in doc_files.columns])
 
 
 # Jobs over the standard tables.

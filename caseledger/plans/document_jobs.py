@@ -9,30 +9,14 @@ columns as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caseledger.operators import dates, families, images
 from caseledger.sources.sinks import job_dir, new_run_id, publish_table
-from caseledger.sources.tables import Tables, columns_of, schema_of
+from caseledger.sources.tables import Tables, schema_of
 
 _KEYS = ["workspace_id", "artifact_id"]
 
 
-def _replace_columns(table: DataFrame, keys: list[str], new_values: DataFrame, columns: list[str]) -> DataFrame:
-    """``table`` with ``columns`` taken from ``new_values`` (one row per key)."""
-    renamed = new_values.select(
-        *keys, F.lit(True).alias("_matched"), *[F.col(c).alias("_new_" + c) for c in columns]
-    )
-    joined = table.join(renamed, keys, "left")
-    matched = F.col("_matched").isNotNull()
-    return joined.select(
-        *[
-            F.when(matched, F.col("_new_" + c)).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
-            for c in table.columns
-        ]
-    )
-
-
 def document_date_fill(
     spark: SparkSession, root: str, scope: dates.Scope = None, run_id: str | None = None
 ) -> DataFrame:
@@ -41,10 +25,8 @@ def document_date_fill(
     run_id = run_id or new_run_id("dates")
     docs = Tables(spark, root).docs
     dates.write_backup(spark, docs, scope, run_id)
-    next_dates = dates.fill_dates(docs, scope)
     folder = job_dir(spark, "document_date_fill", run_id)
-    next_docs = _replace_columns(docs, _KEYS, next_dates, ["primary_date", "sort_date"])
-    publish_table(next_docs, f"{folder}/docs", mode="errorifexists")
+    publish_table(dates.with_filled_dates(docs, scope), f"{folder}/docs", mode="errorifexists")
     written = spark.read.schema(schema_of("docs")).parquet(f"{folder}/docs")
     return written.select(*_KEYS, "primary_date", "sort_date")
 
@@ -55,9 +37,8 @@ def production_family_link(
     """Link produced families and write the next docs with only parent and child Bates changed."""
     t = Tables(spark, root)
     targets = families.latest_productions(t.artifacts) if targets is None else targets
-    linked = families.link_families(t.docs, t.doc_files, targets)
+    next_docs = families.with_family_links(t.docs, t.doc_files, targets)
     folder = job_dir(spark, "production_family_link", run_id)
-    next_docs = _replace_columns(t.docs, _KEYS, linked, ["parent_bates", "child_bates"])
     publish_table(next_docs, f"{folder}/docs", mode="errorifexists")
     written = spark.read.schema(schema_of("docs")).parquet(f"{folder}/docs")
     return written.select(*_KEYS, "parent_bates", "child_bates")
@@ -72,13 +53,8 @@ def production_image_replace(
     targets = families.latest_productions(t.artifacts) if targets is None else targets
     folder = job_dir(spark, "production_image_replace", run_id)
     selected = images.production_images(t.doc_files, t.docs, t.choice_links, t.artifacts, targets)
-    staged = selected.join(images.replacement_paths(selected), ["workspace_id", "file_id", "guid"])
-    publish_table(staged, f"{folder}/staged_images", mode="errorifexists")
+    publish_table(images.with_new_location(selected), f"{folder}/staged_images", mode="errorifexists")
     staged = spark.read.parquet(f"{folder}/staged_images")
-    locations = images.apply_image_locations(t.doc_files, staged)
-    next_files = _replace_columns(
-        t.doc_files, ["workspace_id", "file_id", "guid"], locations, ["location"]
-    ).select(*columns_of("doc_files"))
-    publish_table(next_files, f"{folder}/doc_files", mode="errorifexists")
+    publish_table(images.apply_image_locations(t.doc_files, staged), f"{folder}/doc_files", mode="errorifexists")
     written = spark.read.schema(schema_of("doc_files")).parquet(f"{folder}/doc_files")
     return written.select("workspace_id", "file_id", "guid", "location")

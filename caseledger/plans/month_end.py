@@ -14,14 +14,18 @@ from caseledger import config
 from caseledger.config import month_end_date, month_period
 from caseledger.operators import lifecycle
 from caseledger.plans import billing_run
-from caseledger.sources.sinks import job_dir, mark_published, publish_table
-from caseledger.sources.tables import Tables
+from caseledger.sources.sinks import job_dir, mark_published, new_attempt, publish_table
 
 
-def month_end_close(spark: SparkSession, root: str, month: str = config.DEFAULT_MONTH, end_date: str | None = None) -> DataFrame:
-    """The month's ledger rows once the month is closed, with each workspace's registry status."""
+def month_end_close(
+    spark: SparkSession, root: str, month: str = config.DEFAULT_MONTH, end_date: str | None = None,
+    run_id: str | None = None, after: str | None = None,
+) -> DataFrame:
+    """The month's ledger rows once the month is closed, with each workspace's registry status.
+    ``after`` names the published run whose registry and ledger this one goes on with."""
     end_date = end_date or month_end_date(month)
-    folder, inputs = job_dir(spark, "month_end_close"), Tables(spark, root)
+    inputs = billing_run.tables_after(spark, root, after)
+    folder = new_attempt(spark, job_dir(spark, "month_end_close", run_id))
     staging, periods = f"{folder}/staging", {month: month_period(month)}
 
     def staged(name: str, table: DataFrame) -> DataFrame:

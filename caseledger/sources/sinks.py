@@ -39,6 +39,25 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_dir(spark)}/caseledger/{job}/{run_id or new_run_id()}"
 
 
+def new_attempt(spark: SparkSession, folder: str) -> str:
+    """A new folder for another try at the run in ``folder``. Earlier tries stay as they are, so
+    readers keep the last published one until this one is marked, too."""
+    return f"{folder}/attempts/{len(_attempts(spark, folder)) + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+
+def published_attempt(spark: SparkSession, folder: str) -> str:
+    """The newest complete try of the run in ``folder``."""
+    complete = [path for path in _attempts(spark, folder) if run_is_published(spark, path)]
+    if not complete:
+        raise FileNotFoundError(f"No published run in {folder}")
+    return complete[-1]
+
+
+def _attempts(spark: SparkSession, folder: str) -> list[str]:
+    hpath, fs = _filesystem(spark, f"{folder}/attempts")
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def publish_table(
     df: DataFrame,
     path: str,

@@ -4,9 +4,8 @@ accumulating, backups refuse to be overwritten, and a backfill equals month-by-m
 import pytest
 
 from caseledger.operators import dates, families, images, management
-from caseledger.operators import dates
 from caseledger.plans import billing_run, document_jobs, management_run
-from caseledger.sources.sinks import job_dir
+from caseledger.sources.sinks import job_dir, published_attempt
 from caseledger.sources.tables import Tables
 from tests.oracle import assert_same, rows_of_spark
 
@@ -96,8 +95,8 @@ def test_attribute_sync_job(spark, sf001):
 
 
 def test_load_file_is_one_sorted_text_file(spark, sf001):
-    folder = job_dir(spark, "management_sync", "load-file-test")
     management_run.run_management_sync(spark, sf001, run_id="load-file-test")
+    folder = published_attempt(spark, job_dir(spark, "management_sync", "load-file-test"))
     written = spark.read.text(f"{folder}/workspace_load_file")
     assert written.inputFiles() and len(written.inputFiles()) == 1
     lines = [r.value for r in written.collect()]

@@ -12,6 +12,7 @@ from pyspark.sql.utils import AnalysisException
 from caseledger.functions.xml import AUDIT_SCHEMA, audit_fields, parse_payload
 from caseledger.operators import dates, management
 from caseledger.plans import billing_run
+from caseledger.sources.tables import Tables
 from caseledger.streaming import feeds
 
 
@@ -59,6 +60,21 @@ def test_backfill_stopped_after_its_first_month_goes_on(spark, tables, monkeypat
     assert billing_run.unfinished_backfill(spark, tables, months).endswith("-2")
 
 
+def test_next_run_goes_on_with_the_last_complete_one(spark, tables, monkeypatch):
+    billing_run.run_monthly_billing(spark, tables, "2026-11", run_id="month")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(billing_run, "mark_published", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            billing_run.run_monthly_billing(spark, tables, "2026-10", run_id="month")
+    state = billing_run.tables_after(spark, tables, "monthly_billing/month").ledger
+    october = lambda ledger: sorted(map(str, ledger.filter("billing_month = '2026-10'").collect()))
+    assert october(state) == october(Tables(spark, tables).ledger)
+    ids = state.filter("billing_month = '2026-11' and billable_gb > 0 and archive_gb is null").select("workspace_id").limit(1)
+    ids = spark.createDataFrame(ids.collect(), ids.schema)
+    receipt = billing_run.workspace_archive(spark, tables, ids, "2026-11", after="monthly_billing/month").collect()
+    assert [r.archive_gb for r in receipt] == [r.billable_gb for r in state.join(ids, "workspace_id").filter("billing_month = '2026-11'").collect()]
+
+
 def test_streams_keep_a_result_for_each_parameter(spark, tables):
     assert feeds.edited_documents_stream(spark, tables, action=4).count() > 0
     assert feeds.edited_documents_stream(spark, tables, action=-1).count() == 0
