@@ -52,40 +52,53 @@ def audit_time_range(audit: DataFrame) -> DataFrame:
     )
 
 
-def field_mentions(audit: DataFrame, action: int, period: Period | None = None) -> DataFrame:
+def field_mentions(
+    audit: DataFrame,
+    action: int,
+    period: Period | None = None,
+    users: Sequence[int] | None = None,
+    fields: Sequence[int] | None = None,
+) -> DataFrame:
     """One row per record of ``action`` and each distinct field id its details mention."""
     cond = F.col("action") == action
     if period is not None:
         cond = cond & in_period("ts", period)
+    if users is not None:
+        cond = cond & F.col("user_id").isin(list(users))
+    wanted = F.col("field_id").isNotNull() if fields is None else F.col("field_id").isin(list(fields))
     return audit.filter(cond).select(
         "workspace_id",
         "user_id",
         "ts",
         "artifact_id",
         F.explode(mentioned_field_ids("details")).alias("field_id"),
-    ).filter(F.col("field_id").isNotNull())
+    ).filter(wanted)
 
 
 def edited_documents(
-    audit: DataFrame, period: Period | None, action: int = config.FIELD_EDIT_ACTION
+    audit: DataFrame,
+    period: Period | None,
+    action: int = config.FIELD_EDIT_ACTION,
+    users: Sequence[int] | None = None,
+    fields: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Distinct documents per workspace, user, field and exact timestamp, newest first."""
-    mentions = field_mentions(audit, action, period)
-    return (
-        mentions.groupBy("workspace_id", "user_id", "field_id", "ts")
-        .agg(F.countDistinct("artifact_id").alias("documents"))
-        .orderBy(F.col("ts").desc(), "workspace_id", "user_id", "field_id")
+    """Distinct documents per workspace, user, field and exact timestamp; by default of all users
+    and fields."""
+    mentions = field_mentions(audit, action, period, users, fields)
+    return mentions.groupBy("workspace_id", "user_id", "field_id", "ts").agg(
+        F.countDistinct("artifact_id").alias("documents")
     )
 
 
-def edit_events(audit: DataFrame, action: int = config.FIELD_EDIT_ACTION) -> DataFrame:
-    """Edit events (repeats counted) per workspace, user, field and timestamp, newest first."""
-    mentions = field_mentions(audit, action)
-    return (
-        mentions.groupBy("workspace_id", "user_id", "field_id", "ts")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .orderBy(F.col("ts").desc(), "workspace_id", "user_id", "field_id")
-    )
+def edit_events(
+    audit: DataFrame,
+    action: int = config.FIELD_EDIT_ACTION,
+    users: Sequence[int] | None = None,
+    fields: Sequence[int] | None = None,
+) -> DataFrame:
+    """Edit events (repeats counted) per workspace, user, field and timestamp."""
+    mentions = field_mentions(audit, action, users=users, fields=fields)
+    return mentions.groupBy("workspace_id", "user_id", "field_id", "ts").agg(F.count(F.lit(1)).alias("events"))
 
 
 def _cut(c: F.Column) -> F.Column:
@@ -127,51 +140,50 @@ def audit_field_changes(
     )
 
 
-def choice_history(changes: DataFrame, artifacts: DataFrame) -> DataFrame:
-    """Field changes with the set and unset choice ids named, newest first."""
+def choice_history(changes: DataFrame, artifacts: DataFrame, newest_first: bool = False) -> DataFrame:
+    """Field changes with the set and unset choice ids named.
+
+    Most changes set or unset no choice. Their lookup key holds the record id as well, so that
+    they spread over all tasks instead of meeting in one for each workspace. ``newest_first`` sorts
+    the whole history for a reader.
+    """
     choices = artifacts.filter(F.col("artifact_type") == "Choice").select(
-        "workspace_id", "artifact_id", "text_identifier"
+        "workspace_id", "artifact_id", "text_identifier", F.lit(0).cast("bigint").alias("_spread")
     )
     set_names = choices.select(
         "workspace_id",
+        "_spread",
         F.col("artifact_id").alias("_set_id"),
         F.col("text_identifier").alias("set_choice_name"),
     )
     unset_names = choices.select(
         "workspace_id",
+        "_spread",
         F.col("artifact_id").alias("_unset_id"),
         F.col("text_identifier").alias("unset_choice_name"),
     )
+    spread = lambda key: F.when(F.col(key).isNull(), F.col("record_id")).otherwise(0)
     named = (
         changes.withColumn("_set_id", F.col("set_choice").try_cast("bigint"))
         .withColumn("_unset_id", F.col("unset_choice").try_cast("bigint"))
-        .join(set_names, ["workspace_id", "_set_id"], "left")
-        .join(unset_names, ["workspace_id", "_unset_id"], "left")
-        .drop("_set_id", "_unset_id")
+        .withColumn("_spread", spread("_set_id"))
+        .join(set_names, ["workspace_id", "_set_id", "_spread"], "left")
+        .withColumn("_spread", spread("_unset_id"))
+        .join(unset_names, ["workspace_id", "_unset_id", "_spread"], "left")
+        .drop("_set_id", "_unset_id", "_spread")
     )
-    return named.orderBy(F.col("ts").desc(), "workspace_id", "record_id")
+    return named.orderBy(F.col("ts").desc(), "workspace_id", "record_id") if newest_first else named
 
 
-def daily_activity_approx(audit: DataFrame, rsd: float | None = None) -> DataFrame:
+def daily_activity_approx(audit: DataFrame, precision: int = 14) -> DataFrame:
     """Distinct documents and users per workspace and day, as doubles for monitoring.
 
-    With ``rsd`` the counts are HyperLogLog++ estimates of that relative standard
-    deviation. Without it (the default) they are counted exactly in two stages: distinct
-    ``(workspace, day, id)`` keys are reduced map-side and shuffled on all three columns,
-    so a busy workspace-day is spread over many tasks, then counted per group. Groups
-    are many and mostly small, so shipping the distinct keys costs less than a
-    fixed-size sketch per group from every task, and the result is always within any
-    error bound.
+    Sketches of ``2 ** precision`` buckets merge within each task before they are shuffled. They
+    stay small and nearly exact for small groups, and are off by about 1 % in large ones.
     """
-    day = F.date_format("ts", "yyyy-MM-dd").alias("day")
-    if rsd is None:
-        artifacts, users = F.countDistinct("artifact_id"), F.countDistinct("user_id")
-    else:
-        artifacts = F.approx_count_distinct("artifact_id", rsd)
-        users = F.approx_count_distinct("user_id", rsd)
-    return audit.groupBy("workspace_id", day).agg(
-        artifacts.cast("double").alias("approx_artifacts"),
-        users.cast("double").alias("approx_users"),
+    estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, precision)).cast("double")
+    return audit.groupBy("workspace_id", F.date_format("ts", "yyyy-MM-dd").alias("day")).agg(
+        estimate("artifact_id").alias("approx_artifacts"), estimate("user_id").alias("approx_users")
     )
 
 

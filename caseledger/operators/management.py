@@ -257,10 +257,17 @@ def sync_analyst(mgmt_objects: DataFrame, workspaces: DataFrame) -> DataFrame:
 # Status links.
 
 
+def _of_status_type(pick_list: DataFrame) -> Column:
+    """Whether a link's type is that of the status choices. Spark looks the type up once, so links
+    of other types, nearly all, are told apart where they are read."""
+    status_type = pick_list.agg(F.min("choice_type_id")).scalar()
+    return F.coalesce(F.col("choice_type_id") == status_type, F.lit(False))
+
+
 def status_links(choice_links: DataFrame, pick_list: DataFrame) -> DataFrame:
     """Links of the management workspace's status choice type."""
     kinds = pick_list.select("workspace_id", "choice_type_id").distinct()
-    return choice_links.join(kinds, ["workspace_id", "choice_type_id"], "left_semi")
+    return choice_links.filter(_of_status_type(pick_list)).join(kinds, ["workspace_id", "choice_type_id"], "left_semi")
 
 
 def status_drift_detail(
@@ -326,7 +333,7 @@ def resolve_status(drift: DataFrame, pick_list: DataFrame) -> DataFrame:
     return joined.withColumn("target_choice_id", target).drop("_name", "_named_choice")
 
 
-def update_status_links(choice_links: DataFrame, resolved: DataFrame) -> DataFrame:
+def update_status_links(choice_links: DataFrame, resolved: DataFrame, pick_list: DataFrame) -> DataFrame:
     """Repoint status links to their resolved target; every other link is unchanged.
 
     Targets are keyed by the link they came from; repeated identical links share one
@@ -344,32 +351,22 @@ def update_status_links(choice_links: DataFrame, resolved: DataFrame) -> DataFra
         .distinct()
     )
     keys = ["workspace_id", "choice_type_id", "object_id", "choice_id"]
-    joined = choice_links.join(targets, keys, "left")
+    is_status = _of_status_type(pick_list)
+    joined = choice_links.filter(is_status).join(targets, keys, "left")
     new_choice = F.when(
         F.col("target_choice_id").isNotNull() & (F.col("target_choice_id") != F.col("choice_id")),
         F.col("target_choice_id"),
     ).otherwise(F.col("choice_id"))
-    return joined.select("workspace_id", "choice_type_id", new_choice.alias("choice_id"), "object_id")
-
-
-def status_link_kind(pick_list: DataFrame) -> tuple[int, int] | None:
-    """``(management workspace id, status choice type id)``: one scalar pair, like the
-    pick-list lookup it comes from; the lowest pair if several workspaces qualify."""
-    row = (
-        pick_list.select("workspace_id", "choice_type_id")
-        .orderBy("workspace_id", "choice_type_id")
-        .first()
-    )
-    return None if row is None else (row["workspace_id"], row["choice_type_id"])
+    repointed = joined.select("workspace_id", "choice_type_id", new_choice.alias("choice_id"), "object_id")
+    return choice_links.filter(~is_status).select(*LINK_COLUMNS).unionByName(repointed)
 
 
 def insert_status_links(
     updated_links: DataFrame, original_links: DataFrame, resolved: DataFrame, pick_list: DataFrame
 ) -> DataFrame:
-    """Add one link per record with a target and no status link at all."""
-    kind = status_link_kind(pick_list)
-    if kind is None:
-        return updated_links
+    """Add one link per record with a target and no status link at all, in the management workspace
+    with the lowest id."""
+    kind = pick_list.agg(F.min(F.struct("workspace_id", "choice_type_id")).alias("kind"))
     linked = status_links(original_links, pick_list).select("object_id").distinct()
     new = (
         resolved.filter(F.col("target_choice_id").isNotNull())
@@ -378,12 +375,12 @@ def insert_status_links(
         .join(linked, "object_id", "left_anti")
     )
     rows = new.select(
-        F.lit(kind[0]).cast("bigint").alias("workspace_id"),
-        F.lit(kind[1]).cast("bigint").alias("choice_type_id"),
+        kind.select("kind.workspace_id").scalar().alias("workspace_id"),
+        kind.select("kind.choice_type_id").scalar().alias("choice_type_id"),
         "choice_id",
         "object_id",
     )
-    return updated_links.unionByName(rows)
+    return updated_links.unionByName(rows.filter(F.col("workspace_id").isNotNull()))
 
 
 # Jobs over the standard tables.
@@ -467,14 +464,14 @@ def resolve_status_job(spark, root: str) -> DataFrame:
 
 def update_status_links_job(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return update_status_links(t.choice_links, _resolved(t))
+    return update_status_links(t.choice_links, _resolved(t), _pick_list(t))
 
 
 def insert_status_links_job(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
     resolved = _resolved(t)
     pick = _pick_list(t)
-    updated = update_status_links(t.choice_links, resolved)
+    updated = update_status_links(t.choice_links, resolved, pick)
     return insert_status_links(updated, t.choice_links, resolved, pick)
 
 

@@ -13,15 +13,21 @@ large workspace into several right-sized files and merge many small workspaces'
 instead of every task writing a small file for every workspace it saw.
 
 Rows lacking a required column are set aside in a quarantine table with the reason;
-every other row is landed as is, repeats included, with its details text untouched.
+every other row is landed as is, repeats included, with its details text untouched. A file
+whose columns have other types is read as it is: its values are converted where they can
+be, and rows with others are set aside, too.
 """
 
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from caseledger.sources.sinks import path_exists, shared_dir
 from caseledger.sources.tables import columns_of, read_table_stream, schema_of
@@ -30,7 +36,7 @@ BATCH = "batch_id"
 
 # Version of the landed layout and of the checkpoint that goes with it. A new layout
 # lands into a new folder, so no run ever resumes a checkpoint of another layout.
-LAYOUT = "batch-folders-1"
+LAYOUT = "batch-folders-2"
 # Source files taken by one micro-batch of a backlog.
 FILES_PER_BATCH = 1000
 REQUIRED = ("workspace_id", "record_id", "artifact_id", "user_id", "action", "ts")
@@ -43,10 +49,64 @@ def rejection_reason(required=REQUIRED) -> Column:
     return F.when(reason != "", reason)
 
 
+def _file_types(spark: SparkSession, files: list[str]) -> dict | None:
+    """Type of each column that these files have; None if they disagree."""
+    try:
+        return {f.name: f.dataType for f in spark.read.option("mergeSchema", True).parquet(*files).schema}
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        return None
+
+
+def other_types(spark: SparkSession, files: list[str], declared: StructType) -> list[str]:
+    """Files with a column of another type than declared. Spark reads the footers of all files at
+    once; only if something is wrong with them are they looked at in halves."""
+    types = _file_types(spark, files)
+    if types is not None and all(types.get(f.name, f.dataType) == f.dataType for f in declared):
+        return []
+    half = len(files) // 2
+    return files if len(files) == 1 else other_types(spark, files[:half], declared) + other_types(spark, files[half:], declared)
+
+
+def converted(rows: DataFrame, declared: StructType) -> DataFrame:
+    """``rows`` in the declared types. ``_reason`` names columns with a value that has none, and
+    ``original`` then holds the row as it was."""
+    columns, wrong = [], []
+    for field in declared:
+        if field.name not in rows.columns:
+            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        value = F.col(field.name)
+        plain = value if isinstance(rows.schema[field.name].dataType, NumericType) else value.cast("string")
+        new = plain.try_cast(field.dataType)
+        columns.append(new.alias(field.name))
+        wrong.append(F.when(value.isNotNull() & new.isNull(), F.lit(f"{field.name} is not {field.dataType.simpleString()}")))
+    reason = F.nullif(F.concat_ws(", ", *wrong), F.lit(""))
+    return rows.select(*columns, reason.alias("_reason"), F.when(reason.isNotNull(), F.to_json(F.struct("*"))).alias("original"))
+
+
+def _read_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    declared = spark.createDataFrame([], schema_of("audit_records")).schema
+    others = other_types(spark, files, declared)
+    usual = [f for f in files if f not in set(others)]
+    none = F.lit(None).cast("string")
+    parts = [spark.read.schema(declared).parquet(*usual).select("*", none.alias("_reason"), none.alias("original"))] if usual else []
+    parts += [converted(spark.read.parquet(file), declared) for file in others]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.withColumn("_reason", F.coalesce("_reason", rejection_reason()))
+
+
 def _batch_writer(landing: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_reason", rejection_reason())
-        valid = rows.filter(F.col("_reason").isNull()).drop("_reason")
+        # At most as many paths as a batch takes files.
+        files = sorted(unquote(row.path) for row in batch.distinct().collect())
+        if not files:
+            return
+        rows = _read_files(batch.sparkSession, files)
+        valid = rows.filter(F.col("_reason").isNull()).drop("_reason", "original")
         (
             valid.hint("rebalance", "workspace_id")
             .write.mode("overwrite")
@@ -66,12 +126,13 @@ def land_audit_records(
     landing: str,
     quarantine: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = FILES_PER_BATCH,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Land ``<source_root>/audit_records.parquet`` in bounded batches; returns the landed table."""
     source = read_table_stream(spark, source_root, "audit_records", max_files_per_trigger)
     query = (
-        source.writeStream.foreachBatch(_batch_writer(landing, quarantine))
+        source.select(F.col("_metadata.file_path").alias("path"))
+        .writeStream.foreachBatch(_batch_writer(landing, quarantine))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

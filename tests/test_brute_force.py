@@ -77,7 +77,7 @@ def test_choice_history_matches_a_lookup(tables):
          name(r.workspace_id, r.unset_choice) or "")
         for r in changes.collect()
     )
-    history = audit.choice_history(changes, tables.artifacts)
+    history = audit.choice_history(changes, tables.artifacts, newest_first=True)
     got = sorted(
         (r.record_id, r.field_name or "", r.set_choice_name or "", r.unset_choice_name or "")
         for r in history.collect()
@@ -122,8 +122,7 @@ def test_approximate_hit_counts_within_five_percent(tables):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
-@pytest.mark.parametrize("rsd", [None, 0.01])
-def test_daily_activity_within_five_percent(tables, rsd):
+def test_daily_activity_within_five_percent(tables):
     rows = tables.audit_records.collect()
     exact = {}
     for r in rows:
@@ -131,7 +130,7 @@ def test_daily_activity_within_five_percent(tables, rsd):
         entry[0].add(r.artifact_id)
         entry[1].add(r.user_id)
     got = {(r.workspace_id, r.day): (r.approx_artifacts, r.approx_users)
-           for r in audit.daily_activity_approx(tables.audit_records, rsd).collect()}
+           for r in audit.daily_activity_approx(tables.audit_records).collect()}
     assert set(got) == set(exact)
     for k, (artifacts, users) in exact.items():
         assert abs(got[k][0] - len(artifacts)) <= 0.05 * len(artifacts)

@@ -145,7 +145,7 @@ def test_status_links(spark):
     catalog, artifacts, records, links = _status_case(spark)
     pick = management.status_pick_list(catalog, artifacts)
     resolved = management.resolve_status(management.status_drift_detail(records, links, pick, catalog), pick)
-    updated = management.update_status_links(links, resolved)
+    updated = management.update_status_links(links, resolved, pick)
     final = management.insert_status_links(updated, links, resolved, pick)
     status = {(r.workspace_id, r.object_id): r.choice_id for r in final.collect()}
     assert status == {
@@ -155,7 +155,7 @@ def test_status_links(spark):
     # A second run on the result changes nothing.
     pick2 = management.status_pick_list(catalog, artifacts)
     resolved2 = management.resolve_status(management.status_drift_detail(records, final, pick2, catalog), pick2)
-    again = management.insert_status_links(management.update_status_links(final, resolved2), final, resolved2, pick2)
+    again = management.insert_status_links(management.update_status_links(final, resolved2, pick2), final, resolved2, pick2)
     assert _rows(again, "workspace_id", "object_id", "choice_id") == _rows(final, "workspace_id", "object_id", "choice_id")
 
 
@@ -313,6 +313,8 @@ def test_edit_mentions_count_once_per_field(spark):
     events_by_field = _rows(audit.edit_events(rows), "field_id", "events")
     assert docs_by_field == [(7, 2), (8, 1)]
     assert events_by_field == [(7, 3), (8, 1)]
+    assert _rows(audit.edit_events(rows, users=[5], fields=[8]), "field_id", "events") == [(8, 1)]
+    assert audit.edited_documents(rows, None, users=[6]).count() == 0
 
 
 def test_app_listed_twice_gives_one_row(spark):

@@ -82,7 +82,7 @@ def test_management_sync_publishes_and_is_stable(spark, sf001):
         management.status_drift_detail(synced, out.choice_links, pick, t.workspaces), pick
     )
     again = management.insert_status_links(
-        management.update_status_links(out.choice_links, resolved), out.choice_links, resolved, pick
+        management.update_status_links(out.choice_links, resolved, pick), out.choice_links, resolved, pick
     )
     cols = out.choice_links.columns
     assert rows_of_spark(again, cols) == rows_of_spark(out.choice_links, cols)
