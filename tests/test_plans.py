@@ -85,3 +85,20 @@ def test_list_rollups_shuffle_once(spark, sf001):
     before = plan_of(hits).split("\n\n(1)")[0].count("Exchange")
     report = plan_of(terms.terms_per_document(hits)).split("\n\n(1)")[0]
     assert report.count("Exchange") == before + 1, report
+
+
+def _exchanges(plan: str) -> list[str]:
+    return [s for s in plan.split("\n(") if "Exchange" in s.split("\n")[0] and s[0].isdigit()]
+
+
+def test_only_reduced_rows_meet_the_catalog(spark, sf001):
+    translated = _exchanges(plan_of(billing.translation_daily_job(spark, sf001)))
+    assert translated and not any("translated_text" in s or "created_on" in s for s in translated)
+    for job in (billing.storage_peaks_job, billing.billable_storage_job, billing.linked_storage_split_job):
+        exchanges = _exchanges(plan_of(job(spark, sf001)))
+        assert exchanges and not any(" ts#" in s or "[ts#" in s for s in exchanges)
+
+
+def test_date_fill_reads_the_documents_once(spark, sf001):
+    plan = plan_of(dates.with_filled_dates(Tables(spark, sf001).docs)).split("\n\n(1)")[0]
+    assert plan.count("Scan parquet") == 1 and "Join" not in plan
