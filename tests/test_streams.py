@@ -94,8 +94,9 @@ def test_replayed_landing_batch_replaces_its_files(spark, sf001):
     out = tempfile.mkdtemp(prefix="landing-replay-")
     batch = read_table(spark, sf001, "audit_records")
     write = ingest._batch_writer(f"{out}/table", f"{out}/quarantine")
-    write(batch, 7)
-    write(batch, 7)
+    files = batch.select(F.col("_metadata.file_path").alias("path"))
+    write(files, 7)
+    write(files, 7)
     assert ingest.read_landed(spark, f"{out}/table").count() == batch.count()
 
 
