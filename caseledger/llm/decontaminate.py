@@ -119,15 +119,18 @@ def find_passages(passages: Passages, texts: pa.Array) -> list[dict[int, int]]:
         row, which = divmod(int(pairs[i]), len(passages.ids))
         most, passage = int(passages.edits[which]), passages.texts[which]
         begin = int(keys[i] % width) * (most + 1) - offset
-        region = data[max(starts[row], begin - most) : min(starts[row + 1], begin + 2 * (most + 1) + len(passage) + most)]
+        low, high = begin - most, begin + 2 * (most + 1) + len(passage) + most
+        region = data[max(starts[row], low) : min(starts[row + 1], high)]
         item = int(passages.ids[which])
         if found[row].get(item) == 0:
             continue
         if passage.tobytes() in region.tobytes():
             found[row][item] = 0
-        elif most and len(region) > len(passage) - most:
-            padded = np.concatenate([region, np.zeros(max(0, len(passage) + most - len(region)), np.uint8)])
-            if (edits := align(passage, padded)) <= most:
+        elif most:
+            # Bytes that match nothing stand for what lies beyond the text's ends, so that a passage which
+            # lost characters there still has its diagonal.
+            region = np.pad(region, (max(0, starts[row] - low), max(0, high - starts[row + 1])))
+            if (edits := align(passage, region)) <= most:
                 found[row][item] = min(edits, found[row].get(item, edits))
     return found
 

@@ -68,6 +68,23 @@ def test_edited_passages_are_found_and_others_are_not():
         assert found[3][item] == 0
 
 
+@pytest.mark.parametrize("edit", ["shorter", "longer"])
+@pytest.mark.parametrize("before, after", [(0, 0), (0, 40), (40, 0), (40, 40)])
+def test_passages_that_lost_or_gained_words_are_found_anywhere(edit, before, after):
+    pick = random.Random(4)
+    text = lambda n: " ".join("".join(pick.choices("aeioustrn", k=5)) for _ in range(n))
+    items = [(i, text(35)) for i in range(35)]
+    passages = decontaminate.index_passages(items, 0.08)
+    for item, passage in items:
+        edited = passage.split()
+        edited[item : item + (edit == "shorter")] = [] if edit == "shorter" else ["added"]
+        whole = " ".join(filter(None, [text(before), *edited, text(after)]))
+        neighbours = [text(20), whole, text(20)]
+        found = decontaminate.find_passages(passages, pa.array(neighbours))
+        assert [list(f) for f in found] == [[], [item], []]
+        assert found[1][item] <= 6
+
+
 def test_leaks_from_several_blocks_of_passages(spark):
     items = [(i, f"passage number {i} " + "is long enough to be told from chance") for i in range(9)]
     bench = spark.createDataFrame([*items, (None, "x"), (10, None)], "item_id long, text string")
