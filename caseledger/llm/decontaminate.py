@@ -27,7 +27,7 @@ FILTER_BITS = 22
 class Passages(NamedTuple):
     """Benchmark passages and their q-grams, sorted by hash."""
 
-    ids: np.ndarray
+    ids: list[int | None]
     texts: list[np.ndarray]
     edits: np.ndarray  # allowed for each passage
     grams: np.ndarray  # distinct hashes
@@ -56,7 +56,7 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return total * np.uint64(MULTIPLIER)
 
 
-def index_passages(rows: Sequence[tuple[int, str]], edit_rate: float) -> Passages:
+def index_passages(rows: Sequence[tuple[int | None, str]], edit_rate: float) -> Passages:
     """Passages of fewer than Q characters are left out: they can't be told from chance."""
     data, starts = fold_texts(pa.array([text for _, text in rows], pa.string()))
     kept = [i for i in range(len(rows)) if starts[i + 1] - starts[i] >= Q]
@@ -70,8 +70,7 @@ def index_passages(rows: Sequence[tuple[int, str]], edit_rate: float) -> Passage
     sieve = np.zeros(1 << FILTER_BITS, bool)
     sieve[grams >> np.uint64(64 - FILTER_BITS)] = True
     edits = np.minimum(sizes * edit_rate, (sizes - Q) // Q).astype(np.int64)
-    ids = np.array([rows[i][0] for i in kept], np.int64)
-    return Passages(ids, texts, edits, grams, np.append(first, len(order)), passage[order], place[order], sieve)
+    return Passages([rows[i][0] for i in kept], texts, edits, grams, np.append(first, len(order)), passage[order], place[order], sieve)
 
 
 def align(passage: np.ndarray, region: np.ndarray) -> int:
@@ -88,9 +87,9 @@ def align(passage: np.ndarray, region: np.ndarray) -> int:
     return int(row.min())
 
 
-def find_passages(passages: Passages, texts: pa.Array) -> list[dict[int, int]]:
+def find_passages(passages: Passages, texts: pa.Array) -> list[dict[int | None, int]]:
     """For each text, the ids of the passages in it and their numbers of edits."""
-    found: list[dict[int, int]] = [{} for _ in range(len(texts))]
+    found: list[dict[int | None, int]] = [{} for _ in range(len(texts))]
     data, starts = fold_texts(texts)
     if len(data) < Q or not len(passages.ids):
         return found
@@ -121,7 +120,7 @@ def find_passages(passages: Passages, texts: pa.Array) -> list[dict[int, int]]:
         begin = int(keys[i] % width) * (most + 1) - offset
         low, high = begin - most, begin + 2 * (most + 1) + len(passage) + most
         region = data[max(starts[row], low) : min(starts[row + 1], high)]
-        item = int(passages.ids[which])
+        item = passages.ids[which]
         if found[row].get(item) == 0:
             continue
         if passage.tobytes() in region.tobytes():
@@ -143,9 +142,10 @@ def find_leaks(
 
     Letter case, punctuation and white space don't count. A passage may differ by ``edit_rate`` of its
     length. The passages are broadcast in blocks of ``block_bytes``, one pass over the texts for
-    each. Null texts hold none and null passages occur nowhere; a column ``leaks`` is replaced."""
+    each. Each ``item_id`` is given once, with the fewest edits; passages without one count together
+    as null. Null texts hold none and null passages occur nowhere; a column ``leaks`` is replaced."""
     keep = [name for name in keep if name != "leaks"]
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
     blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) or 1
     none = F.array().cast("array<struct<item_id:bigint,edits:bigint>>")
     rows = docs.select(F.col(text_column).alias("_text"), none.alias("leaks"), *keep)
@@ -158,10 +158,11 @@ def find_leaks(
             passages = Passages(*shared.value)
             for batch in (part for whole in batches for part in bounded(whole, 0)):
                 found = find_passages(passages, batch.column(0))
-                leaks = [
-                    before + [{"item_id": item, "edits": edits} for item, edits in sorted(new.items())]
-                    for before, new in zip(batch.column(1).to_pylist(), found)
-                ]
+                for before, new in zip(batch.column(1).to_pylist(), found):
+                    for leak in before:
+                        item, edits = leak["item_id"], leak["edits"]
+                        new[item] = min(edits, new.get(item, edits))
+                leaks = [[{"item_id": item, "edits": new[item]} for item in sorted(new, key=lambda i: (i is None, i or 0))] for new in found]
                 yield batch.set_column(1, "leaks", pa.array(leaks, pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int64()}))))
 
         rows = rows.mapInArrow(mark, schema)

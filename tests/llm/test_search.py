@@ -93,6 +93,14 @@ def test_leaks_from_several_blocks_of_passages(spark):
     assert got == {1: [4], 2: [], 3: []}
 
 
+@pytest.mark.parametrize("block_bytes", [60, 8 << 20])
+def test_passages_without_an_id_are_searched_too(spark, block_bytes):
+    items = [(None, "the first passage that has no number of its own"), (None, "another passage that nobody gave any number"), (3, "a passage that has been given a number")]
+    docs = spark.createDataFrame([(1, f"{items[0][1]}. {items[1][1]}"), (2, f"{items[1][1]} {items[2][1]}"), (3, "clean")], "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), ["doc_id"], block_bytes=block_bytes)
+    assert {r.doc_id: [tuple(x) for x in r.leaks] for r in found.collect()} == {1: [(None, 0)], 2: [(3, 0), (None, 0)], 3: []}
+
+
 def test_certain_phrases_and_suppressed_detections(spark):
     texts = {
         1: "Released under the MIT License. Under-the_mit license!", 2: None, 3: "…", 4: "CC BY NC cc by nc", 5: "under the mitt license",
