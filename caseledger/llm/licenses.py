@@ -21,72 +21,160 @@ from caseledger.llm.batches import read_table
 #: Phrases that name a license beyond doubt, and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Label: keyword that any mention holds, and the license's name as an expression over words.
-LICENSES = {
-    "0bsd": ("0bsd", "0bsd"),
-    "afl-3": ("academic", "academic free(?: license)?(?: version| v)? 3(?: 0)?"),
-    "agpl-3": ("affero", "(?:gnu )?affero general public license(?: version| v)? 3(?: 0)?"),
-    "apache-1.1": ("apache", "apache(?: software)?(?: license)?(?: version| v)? 1 1"),
-    "apache-2": ("apache", "apache(?: software)?(?: license)?(?: version| v)? 2(?: 0)?"),
-    "artistic-2": ("artistic", "artistic(?: license)?(?: version| v)? 2(?: 0)?"),
-    "beerware": ("beerware", "beerware"),
-    "bsd-2-clause": ("bsd", "(?:simplified|freebsd|2 clause|two clause) bsd"),
-    "bsd-3-clause": ("bsd", "(?:new|modified|revised|3 clause|three clause) bsd"),
-    "bsd-4-clause": ("bsd", "(?:original|old|4 clause|four clause) bsd"),
-    "bsl-1": ("boost", "boost software(?: license)?(?: version| v)? 1(?: 0)?"),
-    "busl-1.1": ("business", "business source(?: license)?(?: version| v)? 1 1"),
-    "cc-by": ("cc", "(?:cc by|creative commons attribution)(?: [1-4] 0)?"),
-    "cc-by-nc": ("cc", "(?:cc by nc|creative commons attribution noncommercial)(?: [1-4] 0)?"),
-    "cc-by-nc-nd": ("cc", "cc by nc nd(?: [1-4] 0)?"),
-    "cc-by-nc-sa": ("cc", "cc by nc sa(?: [1-4] 0)?"),
-    "cc-by-nd": ("cc", "cc by nd(?: [1-4] 0)?"),
-    "cc-by-sa": ("cc", "(?:cc by sa|creative commons attribution sharealike)(?: [1-4] 0)?"),
-    "cc0": ("cc0", "cc0(?: 1 0)?"),
-    "cddl-1": ("distribution", "common development and distribution(?: license)?(?: version| v)? 1(?: 0)?"),
-    "cecill-2.1": ("cecill", "cecill(?: version| v)? 2 1"),
-    "cpl-1": ("common", "common public(?: license)?(?: version| v)? 1(?: 0)?"),
-    "ecl-2": ("educational", "educational community(?: license)?(?: version| v)? 2(?: 0)?"),
-    "epl-1": ("eclipse", "eclipse public(?: license)?(?: version| v)? 1(?: 0)?"),
-    "epl-2": ("eclipse", "eclipse public(?: license)?(?: version| v)? 2(?: 0)?"),
-    "eupl-1.2": ("european", "european union public(?: license| licence)?(?: version| v)? 1 2"),
-    "gfdl-1.3": ("documentation", "(?:gnu )?free documentation license(?: version| v)? 1 3"),
-    "gpl-2": ("general", "(?:gnu )?general public license(?: version| v)? 2(?: 0)?"),
-    "gpl-3": ("general", "(?:gnu )?general public license(?: version| v)? 3(?: 0)?"),
-    "isc": ("isc", "isc"),
-    "lgpl-2.1": ("lesser", "(?:gnu )?lesser general public license(?: version| v)? 2 1"),
-    "lgpl-3": ("lesser", "(?:gnu )?lesser general public license(?: version| v)? 3(?: 0)?"),
-    "mit": ("mit", "mit"),
-    "mit-expat": ("expat", "expat"),
-    "mpl-1.1": ("mozilla", "mozilla public(?: license)?(?: version| v)? 1 1"),
-    "mpl-2": ("mozilla", "mozilla public(?: license)?(?: version| v)? 2(?: 0)?"),
-    "ms-pl": ("microsoft", "microsoft public"),
-    "ms-rl": ("microsoft", "microsoft reciprocal"),
-    "ncsa": ("illinois", "university of illinois(?: ncsa)?(?: open source)?"),
-    "odbl-1": ("database", "open (?:data commons open )?database(?: license)?(?: version| v)? 1(?: 0)?"),
-    "ofl-1.1": ("font", "(?:sil )?open font(?: license)?(?: version| v)? 1 1"),
-    "openssl": ("openssl", "openssl"),
-    "osl-3": ("open", "open software(?: license)?(?: version| v)? 3(?: 0)?"),
-    "postgresql": ("postgresql", "postgresql"),
-    "psf-2": ("python", "python software foundation(?: license)?(?: version| v)? 2"),
-    "sspl-1": ("server", "server side public(?: license)?(?: version| v)? 1"),
-    "unlicense": ("unlicense", "unlicense"),
-    "upl-1": ("universal", "universal permissive(?: license)?(?: version| v)? 1(?: 0)?"),
-    "vim": ("vim", "vim"),
-    "wtfpl": ("wtfpl", "wtfpl"),
-    "zlib": ("zlib", "zlib(?: libpng)?"),
+#: What may stand before a version's number.
+V = "(?: version| v)? v?"
+#: How the notices of GNU licenses lead to their version.
+GNU = f"(?: as published by the free software foundation)?(?: either)?{V}"
+#: Versions of Creative Commons licenses.
+CC = "(?: v?[1-4] [05])?(?: international| unported| generic)?"
+NC, ND, SA = "non(?: )?commercial", "no(?: )?deriv(?:ative)?s", "share(?: )?alike"
+
+#: Names that speak for themselves: label, a word that every form of the name holds, and the name
+#: as an expression over words.
+TITLES = [
+    ("afl-3", "academic", f"academic free licen[sc]e{V}3(?: 0)?"),
+    ("agpl", "affero", "(?:gnu )?affero general public licen[sc]e"),
+    ("agpl-3", "affero", f"(?:gnu )?affero general public licen[sc]e{GNU}3(?: 0)?"),
+    ("agpl", "agpl", "(?:gnu )?agpl"),
+    ("agpl-3", "agpl", f"(?:gnu )?agpl{V}3(?: 0)?"),
+    ("agpl-3", "agplv3", f"(?:gnu )?agplv3(?: 0)?"),
+    ("apache-1.1", "apache", f"apache(?: software)? licen[sc]e{V}1 1"),
+    ("apache-2", "apache", f"apache(?: software)? licen[sc]e{V}2(?: 0)?"),
+    ("artistic-2", "artistic", f"artistic licen[sc]e{V}2(?: 0)?"),
+    ("bsl-1", "boost", f"boost software licen[sc]e{V}1(?: 0)?"),
+    ("busl-1.1", "business", f"business source licen[sc]e{V}1 1"),
+    ("cddl-1", "distribution", f"common development and distribution licen[sc]e{V}1(?: 0)?"),
+    ("cecill-2.1", "cecill", f"cecill(?: free software)? licen[sc]e(?: agreement)?{V}2 1"),
+    ("cpl-1", "common", f"common public licen[sc]e{V}1(?: 0)?"),
+    ("ecl-2", "educational", f"educational community licen[sc]e{V}2(?: 0)?"),
+    ("epl-1", "eclipse", f"eclipse public licen[sc]e{V}1(?: 0)?"),
+    ("epl-2", "eclipse", f"eclipse public licen[sc]e{V}2(?: 0)?"),
+    ("eupl-1.2", "european", f"european union public licen[sc]e{V}1 2"),
+    ("gfdl-1.3", "documentation", f"(?:gnu )?free documentation licen[sc]e{V}1 3"),
+    ("gpl", "general", "(?:gnu )?general public licen[sc]e"),
+    ("gpl-2", "general", f"(?:gnu )?general public licen[sc]e{GNU}2(?: 0)?"),
+    ("gpl-3", "general", f"(?:gnu )?general public licen[sc]e{GNU}3(?: 0)?"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("gpl-2", "gpl", f"(?:gnu )?gpl{V}2(?: 0)?"),
+    ("gpl-2", "gplv2", f"(?:gnu )?gplv2(?: 0)?"),
+    ("gpl-3", "gpl", f"(?:gnu )?gpl{V}3(?: 0)?"),
+    ("gpl-3", "gplv3", f"(?:gnu )?gplv3(?: 0)?"),
+    ("lgpl", "lesser", "(?:gnu )?lesser general public licen[sc]e"),
+    ("lgpl-2.1", "lesser", f"(?:gnu )?lesser general public licen[sc]e{GNU}2 1"),
+    ("lgpl-3", "lesser", f"(?:gnu )?lesser general public licen[sc]e{GNU}3(?: 0)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("lgpl-2.1", "lgpl", f"(?:gnu )?lgpl{V}2 1"),
+    ("lgpl-2.1", "lgplv2", f"(?:gnu )?lgplv2 1"),
+    ("lgpl-3", "lgpl", f"(?:gnu )?lgpl{V}3(?: 0)?"),
+    ("lgpl-3", "lgplv3", f"(?:gnu )?lgplv3(?: 0)?"),
+    ("mpl", "mozilla", "mozilla public licen[sc]e"),
+    ("mpl-1.1", "mozilla", f"mozilla public licen[sc]e{V}1 1"),
+    ("mpl-2", "mozilla", f"mozilla public licen[sc]e{V}2(?: 0)?"),
+    ("odbl-1", "database", f"open (?:data commons open )?database licen[sc]e(?: odbl)?{V}1(?: 0)?"),
+    ("ofl-1.1", "font", f"(?:sil )?open font licen[sc]e{V}1 1"),
+    ("osl-3", "open", f"open software licen[sc]e{V}3(?: 0)?"),
+    ("psf-2", "python", f"python software foundation licen[sc]e{V}2(?: 0)?"),
+    ("sspl-1", "server", f"server side public licen[sc]e{V}1(?: 0)?"),
+    ("upl-1", "universal", f"universal permissive licen[sc]e{V}1(?: 0)?"),
+]
+
+#: Names that mean a license only where the text says so, in the same form.
+NAMES = [
+    ("0bsd", "0bsd", "0bsd"),
+    ("afl-3", "academic", f"academic free{V}3(?: 0)?"),
+    ("apache", "apache", "apache(?: software)?"),
+    ("apache-1.1", "apache", f"apache(?: software)?{V}1 1"),
+    ("apache-2", "apache", f"apache(?: software)?{V}2(?: 0)?"),
+    ("artistic-2", "artistic", f"artistic{V}2(?: 0)?"),
+    ("beerware", "beerware", "beerware"),
+    ("bsd", "bsd", "bsd"),
+    ("bsd-2-clause", "bsd", "(?:simplified|freebsd|2 clause|two clause) bsd"),
+    ("bsd-2-clause", "clause", "bsd (?:2|two) clause(?: simplified)?"),
+    ("bsd-2-clause", "freebsd", "freebsd"),
+    ("bsd-3-clause", "bsd", "(?:new|modified|revised|3 clause|three clause) bsd"),
+    ("bsd-3-clause", "clause", "bsd (?:3|three) clause(?: new or revised| new| revised| modified)?"),
+    ("bsd-4-clause", "bsd", "(?:original|old|4 clause|four clause) bsd"),
+    ("bsd-4-clause", "clause", "bsd (?:4|four) clause(?: original or old| original| old)?"),
+    ("bsl-1", "boost", f"boost(?: software)?{V}1(?: 0)?"),
+    ("busl-1.1", "business", f"business source{V}1 1"),
+    ("cc-by", "cc", f"cc by{CC}"),
+    ("cc-by", "cc", f"creative commons attribution{CC}"),
+    ("cc-by-nc", "cc", f"cc by nc{CC}"),
+    ("cc-by-nc", "cc", f"creative commons attribution {NC}{CC}"),
+    ("cc-by-nc-nd", "cc", f"cc by nc nd{CC}"),
+    ("cc-by-nc-nd", "cc", f"creative commons attribution {NC} {ND}{CC}"),
+    ("cc-by-nc-sa", "cc", f"cc by nc sa{CC}"),
+    ("cc-by-nc-sa", "cc", f"creative commons attribution {NC} {SA}{CC}"),
+    ("cc-by-nd", "cc", f"cc by nd{CC}"),
+    ("cc-by-nd", "cc", f"creative commons attribution {ND}{CC}"),
+    ("cc-by-sa", "cc", f"cc by sa{CC}"),
+    ("cc-by-sa", "cc", f"creative commons attribution {SA}{CC}"),
+    ("cc0", "cc0", "cc0(?: v?1 0)?(?: universal)?"),
+    ("cddl-1", "cddl", f"cddl{V}1(?: 0)?"),
+    ("cddl-1", "distribution", f"common development and distribution{V}1(?: 0)?"),
+    ("cecill-2.1", "cecill", f"cecill{V}2 1"),
+    ("cpl-1", "common", f"common public{V}1(?: 0)?"),
+    ("ecl-2", "educational", f"educational community{V}2(?: 0)?"),
+    ("epl-1", "eclipse", f"eclipse public{V}1(?: 0)?"),
+    ("epl-1", "epl", f"epl{V}1(?: 0)?"),
+    ("epl-2", "eclipse", f"eclipse public{V}2(?: 0)?"),
+    ("epl-2", "epl", f"epl{V}2(?: 0)?"),
+    ("eupl-1.2", "eupl", f"eupl{V}1 2"),
+    ("eupl-1.2", "european", f"european union public{V}1 2"),
+    ("gfdl-1.3", "gfdl", f"(?:gnu )?gfdl{V}1 3"),
+    ("isc", "isc", "isc"),
+    ("mit", "mit", "mit"),
+    ("mit-expat", "expat", "expat"),
+    ("mpl", "mpl", "mpl"),
+    ("mpl-1.1", "mozilla", f"mozilla public{V}1 1"),
+    ("mpl-1.1", "mpl", f"mpl{V}1 1"),
+    ("mpl-2", "mozilla", f"mozilla public{V}2(?: 0)?"),
+    ("mpl-2", "mpl", f"mpl{V}2(?: 0)?"),
+    ("mpl-2", "mplv2", "mplv2(?: 0)?"),
+    ("ms-pl", "microsoft", "microsoft public"),
+    ("ms-rl", "microsoft", "microsoft reciprocal"),
+    ("ncsa", "illinois", "university of illinois(?: ncsa)?(?: open source)?"),
+    ("odbl-1", "database", f"open (?:data commons open )?database{V}1(?: 0)?"),
+    ("odbl-1", "odbl", f"odbl{V}1(?: 0)?"),
+    ("ofl-1.1", "font", f"(?:sil )?open font{V}1 1"),
+    ("ofl-1.1", "ofl", f"(?:sil )?ofl{V}1 1"),
+    ("openssl", "openssl", "openssl"),
+    ("osl-3", "open", f"open software{V}3(?: 0)?"),
+    ("postgresql", "postgresql", "postgresql"),
+    ("psf-2", "python", f"python software foundation{V}2(?: 0)?"),
+    ("sspl-1", "server", f"server side public{V}1(?: 0)?"),
+    ("sspl-1", "sspl", f"sspl{V}1(?: 0)?"),
+    ("unlicense", "unlicense", "unlicense"),
+    ("upl-1", "universal", f"universal permissive{V}1(?: 0)?"),
+    ("vim", "vim", "vim"),
+    ("wtfpl", "wtfpl", "wtfpl"),
+    ("zlib", "zlib", "zlib(?: libpng)?"),
+]
+
+#: SPDX identifiers by label, in words.
+SPDX = {
+    "0bsd": "0bsd", "afl-3": "afl 3 0", "agpl-3": "agpl 3 0", "apache-1.1": "apache 1 1", "apache-2": "apache 2 0",
+    "artistic-2": "artistic 2 0", "beerware": "beerware", "bsd-2-clause": "bsd 2 clause", "bsd-3-clause": "bsd 3 clause",
+    "bsd-4-clause": "bsd 4 clause", "bsl-1": "bsl 1 0", "busl-1.1": "busl 1 1", "cc-by": "cc by [1-4] [05]",
+    "cc-by-nc": "cc by nc [1-4] [05]", "cc-by-nc-nd": "cc by nc nd [1-4] [05]", "cc-by-nc-sa": "cc by nc sa [1-4] [05]",
+    "cc-by-nd": "cc by nd [1-4] [05]", "cc-by-sa": "cc by sa [1-4] [05]", "cc0": "cc0 1 0", "cddl-1": "cddl 1 0",
+    "cecill-2.1": "cecill 2 1", "cpl-1": "cpl 1 0", "ecl-2": "ecl 2 0", "epl-1": "epl 1 0", "epl-2": "epl 2 0",
+    "eupl-1.2": "eupl 1 2", "gfdl-1.3": "gfdl 1 3", "gpl-2": "gpl 2 0", "gpl-3": "gpl 3 0", "isc": "isc", "lgpl-2.1": "lgpl 2 1",
+    "lgpl-3": "lgpl 3 0", "mit": "mit", "mpl-1.1": "mpl 1 1", "mpl-2": "mpl 2 0", "ms-pl": "ms pl", "ms-rl": "ms rl", "ncsa": "ncsa",
+    "odbl-1": "odbl 1 0", "ofl-1.1": "ofl 1 1", "openssl": "openssl", "osl-3": "osl 3 0", "postgresql": "postgresql",
+    "psf-2": "psf 2 0", "sspl-1": "sspl 1 0", "unlicense": "unlicense", "upl-1": "upl 1 0", "vim": "vim", "wtfpl": "wtfpl", "zlib": "zlib",
 }
 
-#: How texts refer to a license, the surest first, and how sure each way is.
+#: How texts refer to a license, the surest first: how sure each way is, and what must follow one of ``NAMES`` there.
 MENTIONS = {
-    "spdx license identifier {}": 1.0,
-    "(?:licensed|released|distributed|published|available|provided) under(?: the)?(?: terms of)?(?: the)? {}(?: license| licence)?": 0.95,
-    "under the {} (?:license|licence)": 0.9,
-    "(?:subject to|governed by)(?: the)?(?: terms of)?(?: the)? {}(?: license| licence)?": 0.85,
-    "{} (?:license|licence)": 0.7,
+    "(?:licensed|released|distributed|published|available|provided) under(?: the)?(?: terms of)?(?: the| an?)? {}": (0.95, "(?: licen[sc]e)?"),
+    "under(?: the)?(?: terms of)?(?: the| an?)? {}": (0.9, " licen[sc]e"),
+    "(?:subject to|governed by)(?: the)?(?: terms of)?(?: the| an?)? {}": (0.85, "(?: licen[sc]e)?"),
+    "{}": (0.7, " licen[sc]e"),
 }
 
 #: A text without any of these isn't examined further.
-GATE = ("licen", "spdx", " under ", " subject ", " governed ", " cc ")
+GATE = ("licen", "spdx", " under ", " subject ", " governed ", " cc ", "gpl")
 
 
 class Rule(NamedTuple):
@@ -102,10 +190,12 @@ def expression(phrase: str) -> str:
 
 
 def default_rules() -> list[Rule]:
-    """Rules in order of priority: the certain phrases, then each kind of mention of each license."""
+    """Rules in order of priority: the certain phrases, then SPDX identifiers, then each kind of mention of each name."""
     rules = [Rule(label, phrase.split()[0], phrase, 1.0) for phrase, label in PHRASES.items()]
-    for mention, confidence in MENTIONS.items():
-        rules += [Rule(label, keyword, mention.format(name), confidence) for label, (keyword, name) in LICENSES.items()]
+    rules += [Rule(label, words.split()[0], f"spdx license identifier {words}", 1.0) for label, words in SPDX.items()]
+    for mention, (confidence, ending) in MENTIONS.items():
+        rules += [Rule(label, keyword, mention.format(name), confidence) for label, keyword, name in TITLES]
+        rules += [Rule(label, keyword, mention.format(name + ending), confidence) for label, keyword, name in NAMES]
     return rules
 
 
@@ -157,13 +247,12 @@ def suppress(found: Column) -> Column:
 
 
 def _rule_table(rules: Sequence[Rule]) -> Column:
-    """The rules as one constant array, in order of priority."""
-    table = [
-        {"label": r.label, "keyword": f" {r.keyword} ", "pattern": expression(r.pattern), "priority": n, "confidence": r.confidence}
-        for n, r in enumerate(rules)
-    ]
-    kind = "array<struct<label:string,keyword:string,pattern:string,priority:int,confidence:double>>"
-    return F.from_json(F.lit(json.dumps(table)), kind)
+    """The rules as one constant array, those of a keyword together."""
+    table: dict[str, list[dict]] = {}
+    for n, r in enumerate(rules):
+        table.setdefault(f" {r.keyword} ", []).append({"label": r.label, "pattern": expression(r.pattern), "priority": n, "confidence": r.confidence})
+    kind = "array<struct<keyword:string,rules:array<struct<label:string,pattern:string,priority:int,confidence:double>>>>"
+    return F.from_json(F.lit(json.dumps([{"keyword": keyword, "rules": those} for keyword, those in table.items()])), kind)
 
 
 def scan_licenses(docs: DataFrame, keep: Sequence[str], rules: Sequence[Rule] | None = None, text_column: str = "text") -> DataFrame:
@@ -180,7 +269,7 @@ def scan_licenses(docs: DataFrame, keep: Sequence[str], rules: Sequence[Rule] |
     gate = words.contains(GATE[0])
     for sign in GATE[1:]:
         gate |= words.contains(sign)
-    having = lambda table: F.filter(_rule_table(table), lambda rule: F.contains(words, rule.keyword))
+    having = lambda table: F.flatten(F.filter(_rule_table(table), lambda group: F.contains(words, group.keyword)).rules)
     none = F.array().cast("array<struct<start:bigint,back:bigint,priority:int,label:string,confidence:double>>")
     return rows.select(
         *keep,
