@@ -98,17 +98,17 @@ NAMES = [
     ("bsl-1", "boost", f"boost(?: software)?{V}1(?: 0)?"),
     ("busl-1.1", "business", f"business source{V}1 1"),
     ("cc-by", "cc", f"cc by{CC}"),
-    ("cc-by", "cc", f"creative commons attribution{CC}"),
+    ("cc-by", "creative", f"creative commons attribution{CC}"),
     ("cc-by-nc", "cc", f"cc by nc{CC}"),
-    ("cc-by-nc", "cc", f"creative commons attribution {NC}{CC}"),
+    ("cc-by-nc", "creative", f"creative commons attribution {NC}{CC}"),
     ("cc-by-nc-nd", "cc", f"cc by nc nd{CC}"),
-    ("cc-by-nc-nd", "cc", f"creative commons attribution {NC} {ND}{CC}"),
+    ("cc-by-nc-nd", "creative", f"creative commons attribution {NC} {ND}{CC}"),
     ("cc-by-nc-sa", "cc", f"cc by nc sa{CC}"),
-    ("cc-by-nc-sa", "cc", f"creative commons attribution {NC} {SA}{CC}"),
+    ("cc-by-nc-sa", "creative", f"creative commons attribution {NC} {SA}{CC}"),
     ("cc-by-nd", "cc", f"cc by nd{CC}"),
-    ("cc-by-nd", "cc", f"creative commons attribution {ND}{CC}"),
+    ("cc-by-nd", "creative", f"creative commons attribution {ND}{CC}"),
     ("cc-by-sa", "cc", f"cc by sa{CC}"),
-    ("cc-by-sa", "cc", f"creative commons attribution {SA}{CC}"),
+    ("cc-by-sa", "creative", f"creative commons attribution {SA}{CC}"),
     ("cc0", "cc0", "cc0(?: v?1 0)?(?: universal)?"),
     ("cddl-1", "cddl", f"cddl{V}1(?: 0)?"),
     ("cddl-1", "distribution", f"common development and distribution{V}1(?: 0)?"),

@@ -1,6 +1,9 @@
-"""Every license rule finds a sentence as people write it."""
+"""Every license rule finds a sentence as people write it, and no prefilter stands in its way."""
 
 import re
+from itertools import product
+
+import pytest
 
 from caseledger.llm import licenses
 
@@ -52,12 +55,12 @@ NAMES = {
     "bsd-4-clause": ["Original BSD", "BSD 4-Clause"],
     "bsl-1": ["Boost 1.0"],
     "busl-1.1": ["Business Source 1.1"],
-    "cc-by": ["CC BY 4.0"],
-    "cc-by-nc": ["CC-BY-NC 4.0"],
-    "cc-by-nc-nd": ["CC BY-NC-ND 4.0"],
-    "cc-by-nc-sa": ["CC BY-NC-SA 3.0"],
-    "cc-by-nd": ["CC BY-ND 4.0"],
-    "cc-by-sa": ["CC BY-SA 4.0"],
+    "cc-by": ["CC BY 4.0", "Creative Commons Attribution 4.0", "Creative Commons Attribution 4.0 International"],
+    "cc-by-nc": ["CC-BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
+    "cc-by-nc-nd": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"],
+    "cc-by-nc-sa": ["CC BY-NC-SA 3.0", "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported"],
+    "cc-by-nd": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivs 2.5"],
+    "cc-by-sa": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0", "Creative Commons Attribution-Share Alike 3.0"],
     "cc0": ["CC0 1.0 Universal"],
     "cddl-1": ["CDDL 1.0", "Common Development and Distribution 1.0"],
     "cecill-2.1": ["CeCILL v2.1"],
@@ -110,7 +113,7 @@ def reduced(text: str) -> str:
 
 def test_every_rule_finds_a_sentence():
     texts = [(label, reduced(text)) for label, text in sentences()]
-    for rule in (r for r in licenses.default_rules() if "creative" not in r.pattern):
+    for rule in licenses.default_rules():
         pattern = re.compile(licenses.expression(rule.pattern))
         assert any(label == rule.label and f" {rule.keyword} " in text and pattern.search(text) for label, text in texts), rule
 
@@ -120,3 +123,30 @@ def test_sentences_get_their_label_and_no_other(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(expected)], "doc_id long, text string").repartition(4)
     got = {r.doc_id: {d.label for d in r.detections} for r in licenses.scan_licenses(docs, ["doc_id"]).collect()}
     assert [(text, got[i]) for i, (label, text) in enumerate(expected) if got[i] != {label}] == []
+
+
+def forms(parts) -> list[str]:
+    """Every text that a parsed expression matches."""
+    found = []
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                found.append([chr(value)])
+            case "IN":
+                found.append([c for k, v in value for c in (chr(v) if str(k) == "LITERAL" else map(chr, range(v[0], v[1] + 1)))])
+            case "BRANCH":
+                found.append([text for branch in value[1] for text in forms(branch)])
+            case "SUBPATTERN":
+                found.append(forms(value[3]))
+            case "MAX_REPEAT":
+                assert value[:2] == (0, 1)
+                found.append(["", *forms(value[2])])
+    return ["".join(texts) for texts in product(*found)]
+
+
+@pytest.mark.parametrize("table, ending", [(licenses.TITLES, ""), (licenses.NAMES, " license")])
+def test_each_form_of_a_name_passes_the_prefilters(table, ending):
+    for _, keyword, name in table:
+        for form in forms(re._parser.parse(name)):
+            assert f" {keyword} " in f" {form} ", (keyword, form)
+            assert any(sign in f" {form}{ending} " for sign in licenses.GATE), form
