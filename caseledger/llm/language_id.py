@@ -122,12 +122,12 @@ def learn_languages(
     docs: DataFrame, learnable: Column, texts_per_language: int = 100, chars_per_text: int = 240, text_column: str = "text", lang_column: str = "lang"
 ) -> LanguageModel:
     """Fit on a bounded sample of the labelled rows where ``learnable`` holds: of each language the
-    ``texts_per_language`` texts with the smallest hashes, and ``chars_per_text`` characters from
+    ``texts_per_language`` different texts with the smallest hashes, and ``chars_per_text`` characters from
     somewhere in each. Rows without text or label are left out."""
     text, mark = F.col(text_column), F.xxhash64(text_column)
     labelled = docs.where(learnable & F.col(lang_column).isNotNull() & text.rlike(r"\p{L}"))
     start = F.pmod(mark, F.greatest(F.char_length(text) - chars_per_text, F.lit(1))).cast("int") + 1
-    marked = labelled.select(F.col(lang_column).alias("lang"), mark.alias("mark"), F.substr(text, start, F.lit(chars_per_text)).alias("text"))
+    marked = labelled.select(F.col(lang_column).alias("lang"), mark.alias("mark"), F.substr(text, start, F.lit(chars_per_text)).alias("text")).distinct()
     chosen = marked.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("mark", "text")))
     samples: dict[str, list[str]] = {}
     for row in chosen.where(F.col("place") <= texts_per_language).orderBy("lang", "place").collect():

@@ -121,6 +121,14 @@ def test_held_out_documents_get_their_language(spark, sf001):
     assert total > 100 and right / total > 0.97
 
 
+def test_languages_are_learned_from_different_texts(spark):
+    texts = [f"text {'abcdefgh'[i]} of this language" for i in range(8)]
+    docs = spark.createDataFrame([(text, "en") for text in texts for _ in range(50)], "text string, lang string")
+    learned = language_id.learn_languages(docs, F.lit(True), texts_per_language=8)
+    assert learned.costs.tolist() == language_id.build_model({"en": texts}).costs.tolist()
+    assert language_id.phrase_costs(learned, pa.array(texts)).max() * len(texts[0]) < 3 * learned.costs[0]
+
+
 def test_language_of_odd_texts(spark):
     model = language_id.build_model({"en": ["the cat and the dog"], "de": ["der Hund und die Katze"]})
     docs = spark.createDataFrame([(1, None), (2, "12 !"), (3, "und die Katze " * 900), (4, "the dog")], "doc_id long, text string").withColumn("score", F.lit("x"))
