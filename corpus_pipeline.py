@@ -1,6 +1,6 @@
 """From raw documents to training sequences.
 
-Documents without a recognisable language go, one of each class of near duplicates stays,
+Documents without text in any language go, one of each class of near duplicates stays,
 documents that hold benchmark passages go, and what is left is packed into sequences.
 
 Each stage takes a session, the documents that the stage before kept and the folder of the
@@ -27,10 +27,11 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is null or has no letters. Without any labelled text to learn from, all stay."""
+    """Drop documents whose text is null or has no letters, and no others: any text with letters counts as
+    written in one of the known languages. Without labelled text to learn these from, the same documents go."""
     model = learn_languages(docs, F.lit(True))
     if not model.languages:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(_whole_rows(docs), model, ["document"])
     return found.where(F.col("lang_pred") != UNKNOWN).select("document.*")
 

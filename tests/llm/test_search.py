@@ -154,6 +154,14 @@ def test_search_equals_brute_force(spark, scale):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_texts_without_letters_go_with_and_without_labels(spark):
+    import corpus_pipeline
+
+    for label in (None, "en"):
+        docs = spark.createDataFrame([(1, "some text", label), (2, "12 !", label), (3, None, label), (4, "", label)], "doc_id long, text string, lang string")
+        assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, odd_dir):
     import corpus_pipeline
 
