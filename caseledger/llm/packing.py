@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caseledger.llm.batches import bounded, file_bytes, read_table
+from caseledger.llm.batches import bounded, file_bytes, fresh_folder, read_table
 
 #: Words remembered by a worker; beyond that it starts afresh.
 REMEMBERED = 600_000
@@ -152,10 +152,17 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
     sequences.write.partitionBy("length").parquet(path)
 
 
+def in_buckets(sequences: DataFrame) -> DataFrame:
+    """Packed sequences written to a new shared folder by length, and read from these buckets."""
+    path = fresh_folder(sequences.sparkSession, "buckets")
+    write_buckets(sequences, path)
+    return sequences.sparkSession.read.schema(sequences.schema).parquet(path).select(sequences.columns)
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document packed into sequences of at most 1024 tokens: one row per piece with a
+    """Every document packed into sequences of at most 1024 tokens, in buckets by length: one row per piece with a
     checksum of its ids and its place. Each piece fills its sequence, so ``offset`` is 0."""
-    return pack_documents(read_table(spark, root, "documents")).select(
+    return in_buckets(pack_documents(read_table(spark, root, "documents"))).select(
         "doc_id",
         "start",
         "length",

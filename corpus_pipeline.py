@@ -18,7 +18,7 @@ from caseledger.llm.batches import read_table, stored
 from caseledger.llm.decontaminate import find_leaks
 from caseledger.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from caseledger.llm.near_duplicates import drop_near_duplicates
-from caseledger.llm.packing import pack_documents
+from caseledger.llm.packing import in_buckets, pack_documents
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of power-of-two lengths up to 1024, each from one document."""
-    return pack_documents(docs)
+    """Token sequences of power-of-two lengths up to 1024, each from one document, in buckets by length."""
+    return in_buckets(pack_documents(docs))
 
 
 STAGES = [

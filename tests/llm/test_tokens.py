@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from caseledger.llm.batches import file_bytes
-from caseledger.llm.packing import WordIds, pack_documents, piece_lengths, write_buckets
+from caseledger.llm.packing import WordIds, in_buckets, pack_documents, packed_documents, piece_lengths, write_buckets
 from caseledger.llm.token_counts import PieceCounts, count_tokens
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -54,6 +54,15 @@ def test_pieces_rebuild_every_document(spark, tmp_path):
     assert pack_documents(documents(spark).limit(0), BYTES).count() == 0
 
 
+def test_sequences_are_read_from_buckets_of_one_length(spark, sf001):
+    sequences = pack_documents(documents(spark), BYTES, longest=64)
+    got = in_buckets(sequences)
+    assert got.schema == sequences.schema and sorted(map(str, got.collect())) == sorted(map(str, sequences.collect()))
+    assert in_buckets(sequences.limit(0)).count() == 0
+    rows = packed_documents(spark, sf001).select("length", "_metadata.file_path").distinct().collect()
+    assert len({row.length for row in rows}) == 11 and all(f"/length={row.length}/" in row.file_path for row in rows)
+
+
 def test_lengths_are_powers_of_two():
     assert piece_lengths(2 * 16 + 11, 16) == [16, 16, 8, 2, 1]
     assert piece_lengths(0, 16) == []
