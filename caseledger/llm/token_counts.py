@@ -50,11 +50,11 @@ class PieceCounts(dict):
         if len(self) > REMEMBERED:
             self.clear()
         text, total, start = text.replace(WORD_START, " "), 0, 0
-        while start < len(text):
+        while start <= len(text):  # a cut at the last character leaves an empty word with a space before it
             cut = re.compile("(?<=[^ ]) ").search(text, start + PART) if len(text) - start > PART else None
             end = cut.start() if cut else len(text)
             part = text[start:end]
-            if "  " in part or part[0] == " " or part[-1] == " ":
+            if "  " in part or part[:1] == " " or part[-1:] == " ":
                 words = [word[1:] for word in PRE_TOKEN.findall(f" {part}")]
             else:
                 words = part.split(" ")

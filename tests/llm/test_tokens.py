@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from caseledger.llm import token_counts
 from caseledger.llm.batches import file_bytes
 from caseledger.llm.packing import WordIds, in_buckets, pack_documents, packed_documents, piece_lengths, write_buckets
 from caseledger.llm.token_counts import PieceCounts, count_tokens
@@ -27,6 +28,12 @@ def test_any_text_is_encoded_as_by_the_libraries(text):
     assert words.of_text(text) == words.encode(text)
 
 
+def test_long_texts_are_counted_in_parts(monkeypatch):
+    monkeypatch.setattr(token_counts, "PART", 4)
+    for text in ["three words ", "three words", "three ", "three  ", "three   words   ", " three words here ", "three"]:
+        assert counts.of_text(text) == len(counts.library.encode(text)), text
+
+
 def documents(spark):
     """Texts with a null and a repeated row; ``n_tokens`` is a column that clashes with a result's name."""
     rows = [(i, text, "x") for i, text in enumerate(TEXTS)] + [(3, "one", "x"), (None, "one", "x")]
