@@ -23,7 +23,7 @@ def tables(data_dir, tmp_path):
     root.mkdir()
     source = os.path.join(data_dir, "sf0.001")
     for name in ("workspaces", "workspace_stats", "user_groups", "user_accounts", "registry", "ledger", "docs", "audit_records", "artifacts", "mgmt_objects"):
-        shutil.copy(os.path.join(source, f"{name}.parquet"), root)
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), root / f"{name}.parquet")
     return str(root)
 
 
