@@ -19,8 +19,10 @@ from tokenizers import Tokenizer
 
 from caseledger.llm.batches import bounded, file_bytes, fresh_folder, read_table
 
-#: Words remembered by a worker; beyond that it starts afresh.
-REMEMBERED = 600_000
+#: Bytes that a task may remember words in; beyond that it starts afresh.
+REMEMBERED = 64 << 20
+#: Longer words are encoded each time, and so are whole texts in scripts without spaces.
+LONGEST_KEPT = 64
 #: After a letter, any of these begins a new pre-token.
 MARKS = ",.;:!?"
 #: A space here always begins a new pre-token of a byte-level BPE.
@@ -41,7 +43,18 @@ class WordIds(dict):
         self.library = Tokenizer.from_buffer(tokenizer)
         self.library.no_truncation()
         self.library.no_padding()
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
         self.unspaced: dict[str, bytes] = {"\n": self.encode("\n")}
+        self.held = 0
+
+    def keep(self, known: dict[str, bytes], word: str, ids: bytes) -> bytes:
+        if len(word) <= LONGEST_KEPT:
+            known[word] = ids
+            self.held += 200 + 2 * len(word) + len(ids)  # two objects and their place in the table
+        return ids
 
     def encode(self, text: str) -> bytes:
         return struct.pack(f"<{len(ids := self.library.encode(text, add_special_tokens=False).ids)}I", *ids)
@@ -50,29 +63,27 @@ class WordIds(dict):
         if not word or word[0].isspace() or word[-1].isspace():
             raise Irregular
         before, line, after = word.rpartition("\n")
-        if line and not before[-1:].isspace() and before:
+        if before and not before[-1].isspace() and after and not after[0].isspace():
             return self[before] + self.unspaced["\n"] + self.without_space(after)
         stem = word.rstrip(MARKS)
         if stem != word and stem[-1:].isalpha():
             ids = self[stem] + self.without_space(word[len(stem) :])
         else:
             ids = self.encode(f" {word}")
-        self[word] = ids
-        return ids
+        return self.keep(self, word, ids)
 
     def without_space(self, word: str) -> bytes:
         if (ids := self.unspaced.get(word)) is None:
             stem = word.rstrip(MARKS)
             if stem != word and stem[-1:].isalpha():
                 return self.without_space(stem) + self.without_space(word[len(stem) :])
-            self.unspaced[word] = ids = self.encode(word)
+            ids = self.keep(self.unspaced, word, self.encode(word))
         return ids
 
     def of_text(self, text: str) -> bytes:
         """The ids that the library gives for the whole text."""
-        if len(self) + len(self.unspaced) > REMEMBERED:
-            self.clear()
-            self.unspaced = {"\n": self.encode("\n")}
+        if self.held > REMEMBERED:
+            self.forget()
         first, *words = text.split(" ")
         try:
             if not first or first[-1].isspace():
@@ -118,28 +129,31 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(tokenizer.value)
-        for batch in (part for whole in batches for part in bounded(whole, 1, 8 << 20)):
-            rows, starts, lengths, pieces, totals = [], [], [], [], []
-            for row, text in enumerate(batch.column(1)):
-                ids = words.of_text(text.as_py() or "") + end
-                start = 0
-                for length in piece_lengths(len(ids) // 4, longest):
-                    rows.append(row)
-                    starts.append(start)
-                    lengths.append(length)
-                    pieces.append(ids[4 * start : 4 * (start + length)])
-                    totals.append(len(ids) // 4)
-                    start += length
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(rows, pa.int64())),
-                    pa.array(starts, pa.int64()),
-                    pa.array(lengths, pa.int64()),
-                    pa.array(pieces, pa.binary()),
-                    pa.array(totals, pa.int64()),
-                ],
-                ["id", "start", "length", "ids", "doc_tokens"],
-            )
+        try:
+            for batch in (part for whole in batches for part in bounded(whole, 1, 8 << 20)):
+                rows, starts, lengths, pieces, totals = [], [], [], [], []
+                for row, text in enumerate(batch.column(1)):
+                    ids = words.of_text(text.as_py() or "") + end
+                    start = 0
+                    for length in piece_lengths(len(ids) // 4, longest):
+                        rows.append(row)
+                        starts.append(start)
+                        lengths.append(length)
+                        pieces.append(ids[4 * start : 4 * (start + length)])
+                        totals.append(len(ids) // 4)
+                        start += length
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(rows, pa.int64())),
+                        pa.array(starts, pa.int64()),
+                        pa.array(lengths, pa.int64()),
+                        pa.array(pieces, pa.binary()),
+                        pa.array(totals, pa.int64()),
+                    ],
+                    ["id", "start", "length", "ids", "doc_tokens"],
+                )
+        finally:
+            words.forget()  # the worker goes on to other tasks
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

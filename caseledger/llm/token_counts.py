@@ -1,9 +1,10 @@
 """Token counts of whole texts under a sentencepiece model.
 
 Pieces never run from one word into the next word's leading space, so a text's count is the
-sum over its pre-tokens (a run of spaces and the characters up to the next space). Each
-distinct pre-token is segmented once, its piece count is joined to the pre-token frequencies
-of each document, and no token ids are built.
+sum over its pre-tokens (a run of spaces and the characters up to the next space). A task
+segments each distinct pre-token once, as long as it remembers it, and joins the piece count
+to the pre-token frequencies of each of its documents: no words are shuffled and no token
+ids are built.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from caseledger.llm.batches import file_bytes, read_table
 
 WORD_START = "▁"  # how the models write a space
 PRE_TOKEN = re.compile(" +[^ ]*")
-#: Pre-tokens remembered by a worker; beyond that it starts afresh.
-REMEMBERED = 500_000
+#: Bytes that a task may remember pre-tokens in; beyond that it starts afresh.
+REMEMBERED = 64 << 20
+#: Longer pre-tokens are segmented each time, and so are whole texts in scripts without spaces.
+LONGEST_KEPT = 64
 #: Longer texts are cut into parts of about this many characters, between pre-tokens.
 PART = 4 << 20
 
@@ -37,18 +40,26 @@ class PieceCounts(dict):
         pieces = (self.library.id_to_piece(i) for i in range(size))
         self.separable = not any(WORD_START in p.lstrip(WORD_START) for p in pieces)
         self.separable &= self.library.encode("a  b ", out_type=str)[-1] == WORD_START
+        self.held = 0
+
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
 
     def __missing__(self, word: str) -> int:
         # A lone space is one piece, though the library gives none for an empty text.
-        self[word] = count = len(self.library.encode(word)) if word else 1
+        count = len(self.library.encode(word)) if word else 1
+        if len(word) <= LONGEST_KEPT:
+            self[word] = count
+            self.held += 150 + 2 * len(word)  # the word and its place in the table
         return count
 
     def of_text(self, text: str) -> int:
         """What the library's ``encode`` would return ids for."""
         if not text or not self.separable:
             return len(self.library.encode(text))
-        if len(self) > REMEMBERED:
-            self.clear()
+        if self.held > REMEMBERED:
+            self.forget()
         text, total, start = text.replace(WORD_START, " "), 0, 0
         while start <= len(text):  # a cut at the last character leaves an empty word with a space before it
             cut = re.compile("(?<=[^ ]) ").search(text, start + PART) if len(text) - start > PART else None
@@ -81,11 +92,14 @@ def count_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _piece_counts(model.value)
-        for batch in batches:
-            tokens = [counts.of_text(text.as_py() or "") for text in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(tokens, pa.int64())], ["id", "n_bytes", "n_tokens"]
-            )
+        try:
+            for batch in batches:
+                tokens = [counts.of_text(text.as_py() or "") for text in batch.column(2)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array(tokens, pa.int64())], ["id", "n_bytes", "n_tokens"]
+                )
+        finally:
+            counts.forget()  # the worker goes on to other tasks
 
     rows = docs.select(
         F.col(id_column).alias("id"),

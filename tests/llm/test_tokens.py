@@ -3,12 +3,13 @@
 import os
 
 import numpy as np
+import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from caseledger.llm import token_counts
+from caseledger.llm import packing, token_counts
 from caseledger.llm.batches import file_bytes
 from caseledger.llm.packing import WordIds, in_buckets, pack_documents, packed_documents, piece_lengths, write_buckets
 from caseledger.llm.token_counts import PieceCounts, count_tokens
@@ -18,7 +19,7 @@ BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 counts, words = PieceCounts(file_bytes(PIECES, "")), WordIds(file_bytes(BYTES, ""))
 
 TEXTS = [None, "", " ", "one", "a  b", "a b " * 4000, "it's\n\n  over, <s>now</s>!", "<|endoftext|> x <|endoftext|>", "日本 語▁x", "a b"]
-PARTS = st.lists(st.sampled_from(["a", "It", "'s", ".", ",", "\n", " ", "  ", "é", "日", "7", "\t", "▁", "<|endoftext|>", "<s>"]), max_size=14)
+PARTS = st.lists(st.sampled_from(["a", "It", "'s", ".", ",", "\n", " ", "  ", "é", "日", "7", "\t", "▁", "\xa0", "\u3000", "<|endoftext|>", "<s>"]), max_size=14)
 
 
 @settings(max_examples=300, deadline=None)
@@ -28,6 +29,32 @@ def test_any_text_is_encoded_as_by_the_libraries(text):
     assert words.of_text(text) == words.encode(text)
 
 
+def test_white_space_after_a_line_break_stays_together():
+    for text in ["x a\n\xa0 b", "x a\n\n b", "x a\n\tb", "x a\n", "x \n\xa0", "x a\nb\n\xa0c d"]:
+        assert words.of_text(text) == words.encode(text), text
+
+
+@pytest.mark.parametrize("known", [counts, words])
+def test_little_is_remembered_of_texts_without_spaces(known):
+    known.forget()
+    for number in range(500):
+        known.of_text(f"{number}日本語" * 300)
+    assert len(known) < 5 and known.held < 1000
+    for number in range(2000):
+        known.of_text(f"a word{number} again")
+    assert len(known) > 1000
+    known.forget()
+    assert not known and not known.held
+
+
+def test_remembered_words_are_bounded_by_bytes(monkeypatch):
+    for module, known in ((packing, words), (token_counts, counts)):
+        monkeypatch.setattr(module, "REMEMBERED", 20_000)
+        for number in range(3000):
+            known.of_text(f"a w{number}x")
+            assert known.held < 21_000
+
+
 def test_long_texts_are_counted_in_parts(monkeypatch):
     monkeypatch.setattr(token_counts, "PART", 4)
     for text in ["three words ", "three words", "three ", "three  ", "three   words   ", " three words here ", "three"]:
