@@ -25,7 +25,7 @@ RUN = re.compile("[A-Za-zÀ-ÿ]+")
 #: Groups of letters; with more, signatures are sharper, and there are more of them.
 GROUPS = 3
 #: Different words that a task counts before it passes them on.
-COUNTED = 500_000
+COUNTED = 200_000
 
 
 def lower_ascii(text: str) -> str:
@@ -89,9 +89,11 @@ def near_words(words: DataFrame) -> DataFrame:
     meet = (F.col("one.signature") == F.col("other.signature")) & (F.col("one.word") < F.col("other.word"))
     meet &= F.coalesce(F.col("one.longer") != F.col("other.longer"), F.lit(True))
     pairs = one.join(other, meet & (F.levenshtein("one.word", "other.word", 1) == 1)).select(
-        F.col("one.word").alias("word"), F.col("one.n").alias("n"), F.col("other.word").alias("near"), F.col("other.n").alias("near_n")
+        F.struct("one.word", "one.n").alias("a"), F.struct("other.word", "other.n").alias("b")
     ).distinct()
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    both = F.array(F.struct("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")),
+                   F.struct("b.word", "b.n", F.col("a.word").alias("near"), F.col("a.n").alias("near_n")))
+    return pairs.select(F.inline(both))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
