@@ -103,6 +103,13 @@ def _requests(part: int, buckets: np.ndarray, hashes: np.ndarray, asked: np.ndar
     return pa.table([pa.array(values, kind) for values, kind in zip(columns, kinds)], [field.split()[0] for field in REQUEST.split(", ")])
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _answers(kind: type):
     """For a bucket's requests: the hashes asked about that occur more than once, for each part that asked."""
 
@@ -113,7 +120,7 @@ def _answers(kind: type):
         again = everything[1:][everything[1:] == everything[:-1]]
         again = np.unique(np.concatenate([again, *[own[twice] for own, twice in zip(hashes, bits("twice"))]]))
         found = [own[asked] for own, asked in zip(hashes, bits("asked"))]
-        found = [own[np.isin(own, again)].tobytes() for own in found]
+        found = [own[_among(own, again)].tobytes() for own in found]
         table = pa.table([requests["_part"], requests["bucket"], pa.array(found, pa.binary())], [field.split()[0] for field in ANSWER.split(", ")])
         return table.filter(pa.array([bool(own) for own in found], pa.bool_()))
 
