@@ -171,8 +171,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, keep: Sequence[str] = ("do
             return schema_table(part, [], [], [])
         covered = np.zeros(len(words.heads) + 1, np.int32)
         if answers.num_rows:
-            known = np.concatenate([np.frombuffer(blob.as_py(), np.uint64) for blob in answers["hashes"]])
-            begin = np.flatnonzero(_fits(words, window) & np.isin(run_hashes(words.hashes, window), known))
+            known = np.sort(np.concatenate([np.frombuffer(blob.as_py(), np.uint64) for blob in answers["hashes"]]))
+            begin = np.flatnonzero(_fits(words, window) & _among(run_hashes(words.hashes, window), known))
             covered[begin] += 1
             covered[begin + window] -= 1
         removed = np.cumsum(covered[:-1]) > 0
