@@ -92,6 +92,12 @@ def month_period(month: str) -> Period:
     )
 
 
+def month_bounds(month: str) -> tuple[str, str]:
+    """Midnight of the first day of ``month`` and of the month after it."""
+    year, mon = (int(p) for p in month.split("-"))
+    return f"{year:04d}-{mon:02d}-01 00:00:00", f"{year + mon // 12:04d}-{mon % 12 + 1:02d}-01 00:00:00"
+
+
 def month_end_date(month: str) -> str:
     """Midnight of the last day of ``month``: the deletion date stamped by lifecycle jobs."""
     year, mon = (int(p) for p in month.split("-"))

@@ -15,6 +15,9 @@ from caseledger.functions.xml import AUDIT_SCHEMA, audit_fields, is_malformed, p
 from caseledger.sources.sinks import job_dir, publish_table
 from caseledger.sources.tables import Tables, columns_of, schema_of
 
+# A cutoff before all records.
+EVER = "0001-01-01 00:00:00"
+
 
 def choice_edits(audit: DataFrame, docs: DataFrame, cutoff: str, action: int = config.FIELD_EDIT_ACTION) -> DataFrame:
     """Choices that each document edit since ``cutoff`` set or unset, as arrays. The details are kept
@@ -34,25 +37,32 @@ def choice_edits(audit: DataFrame, docs: DataFrame, cutoff: str, action: int = c
     )
 
 
-def earlier_choices(edits: DataFrame, artifacts: DataFrame) -> DataFrame:
-    """``(workspace_id, object_id, choice_id, choice_type_id, had)``: whether a document had a choice
-    before its first edit. An edit that both sets and unsets a choice says nothing about it."""
+def choice_changes(edits: DataFrame) -> DataFrame:
+    """``(workspace_id, object_id, ts, record_id, choice_id, had)``: whether a document had a choice before an edit
+    that changed it. An edit that both sets and unsets a choice says nothing about it."""
     change = lambda some, others, had: F.transform(
         F.array_except(some, others), lambda c: F.struct(c.alias("choice_id"), F.lit(had).alias("had"))
     )
     changes = F.concat(change("setChoice", "unsetChoice", False), change("unsetChoice", "setChoice", True))
-    first = (
-        edits.filter(~F.col("malformed"))
-        .select("workspace_id", F.col("artifact_id").alias("object_id"), "ts", "record_id", F.inline(changes))
-        .groupBy("workspace_id", "object_id", "choice_id")
-        .agg(F.min(F.struct("ts", "record_id", "had")).alias("first"))
+    return edits.filter(~F.col("malformed")).select(
+        "workspace_id", F.col("artifact_id").alias("object_id"), "ts", "record_id", F.inline(changes)
     )
-    known = (
+
+
+def known_choices(artifacts: DataFrame) -> DataFrame:
+    """Each choice that belongs to a choice type, with the type's id."""
+    return (
         artifacts.filter((F.col("artifact_type") == "Choice") & F.col("choice_type_id").isNotNull())
         .groupBy("workspace_id", F.col("artifact_id").alias("choice_id"))
         .agg(F.min("choice_type_id").alias("choice_type_id"))
     )
-    return first.join(known, ["workspace_id", "choice_id"]).select(
+
+
+def earlier_choices(edits: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """``(workspace_id, object_id, choice_id, choice_type_id, had)``: whether a document had a choice
+    before its first edit."""
+    first = choice_changes(edits).groupBy("workspace_id", "object_id", "choice_id").agg(F.min(F.struct("ts", "record_id", "had")).alias("first"))
+    return first.join(known_choices(artifacts), ["workspace_id", "choice_id"]).select(
         "workspace_id", "object_id", "choice_id", "choice_type_id", "first.had"
     )
 
@@ -65,6 +75,45 @@ def restore_links(choice_links: DataFrame, earlier: DataFrame) -> DataFrame:
     return kept.select(*columns).unionByName(back.select(*columns))
 
 
+def tags_when_produced(docs: DataFrame, doc_files: DataFrame, choice_links: DataFrame, audit: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """The choices that each produced document carried when its production was created, one row each, with the
+    choice's type and name and whether it is ``still_set``.
+
+    Every production has its own moment: the first change of a choice since then tells whether the document had it
+    before, and a choice without such a change stands as it does today."""
+    document = ["workspace_id", "production_id", "artifact_id"]
+    productions = artifacts.filter(F.col("artifact_type") == "Production").groupBy("workspace_id", F.col("artifact_id").alias("production_id")).agg(F.min("created_on").alias("created_on"))
+    produced = (
+        doc_files.filter(F.col("production_id").isNotNull())
+        .select("workspace_id", "production_id", F.col("document_id").alias("artifact_id")).distinct()
+        .join(productions, ["workspace_id", "production_id"])
+        .join(docs.select("workspace_id", "artifact_id"), ["workspace_id", "artifact_id"], "left_semi")
+    )
+    changes = choice_changes(choice_edits(audit, produced, EVER)).withColumnRenamed("object_id", "artifact_id")
+    since = (
+        changes.join(known_choices(artifacts), ["workspace_id", "choice_id"], "left_semi")
+        .join(produced, ["workspace_id", "artifact_id"]).filter(F.col("ts") >= F.col("created_on"))
+        .groupBy(*document, "choice_id").agg(F.min(F.struct("ts", "record_id", "had")).alias("first"))
+        .select(*document, "choice_id", F.col("first.had").alias("had"), F.lit(False).alias("set"))
+    )
+    today = (
+        choice_links.select("workspace_id", F.col("object_id").alias("artifact_id"), "choice_id").distinct()
+        .join(produced, ["workspace_id", "artifact_id"])
+        .select(*document, "choice_id", F.lit(None).cast("boolean").alias("had"), F.lit(True).alias("set"))
+    )
+    carried = today.unionByName(since).filter("choice_id <> 0").groupBy(*document, "choice_id").agg(F.max("had").alias("had"), F.max("set").alias("still_set"))
+    names = artifacts.filter(F.col("artifact_type") == "Choice").groupBy("workspace_id", F.col("artifact_id").alias("choice_id")).agg(
+        F.min(F.struct("choice_type", "text_identifier")).alias("choice"))
+    return carried.filter(F.coalesce("had", "still_set")).join(names, ["workspace_id", "choice_id"], "left").select(
+        *document, "choice_id", "choice.choice_type", F.col("choice.text_identifier").alias("choice_name"), "still_set"
+    )
+
+
+def tags_when_produced_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tags_when_produced(t.docs, t.doc_files, t.choice_links, t.audit_records, t.artifacts)
+
+
 def tag_restore(
     spark: SparkSession, root: str, cutoff: str = config.DEFAULT_RESTORE_CUTOFF, run_id: str | None = None
 ) -> DataFrame:
