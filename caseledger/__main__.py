@@ -4,6 +4,7 @@ Examples::
 
     python -m caseledger monthly-billing --root /data/platform --month 2026-11
     python -m caseledger backfill --root /data/platform --months 2026-10 2026-11 2026-12
+    python -m caseledger family-link --root /data/platform --productions 1015501:1060000
     spark-submit --py-files caseledger.zip caseledger/__main__.py management-sync --root /data/platform
 
 Outputs go under the folder named by ``spark.checkpoint.dir``; the command prints the
@@ -17,13 +18,20 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from caseledger import config
+from caseledger.operators import families
 from caseledger.plans import billing_run, document_jobs, management_run
 from caseledger.session import configure
 from caseledger.sources import ingest
 
 
+def _production(text: str) -> tuple[int, int]:
+    workspace, production = text.split(":")
+    return int(workspace), int(production)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="caseledger", description=__doc__.split("\n\n")[0])
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -41,6 +49,11 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--end-date", help="date to stamp; by default the month's last day")
         if name == "backfill":
             job.add_argument("--months", nargs="+", default=list(config.DEFAULT_BACKFILL_MONTHS))
+        if name in ("family-link", "image-replace"):
+            job.add_argument("--productions", nargs="+", type=_production, metavar="WORKSPACE:PRODUCTION",
+                             help="by default each workspace's latest production")
+        if name == "date-fill":
+            job.add_argument("--where", help="SQL condition on the documents to fill, such as \"custodian = 'Lee, Ann'\"")
     return parser
 
 
@@ -60,11 +73,11 @@ def run(spark: SparkSession, args: argparse.Namespace):
     if args.job == "management-sync":
         return management_run.run_management_sync(spark, root, run_id)
     if args.job == "date-fill":
-        return document_jobs.document_date_fill(spark, root, run_id=run_id)
-    if args.job == "family-link":
-        return document_jobs.production_family_link(spark, root, run_id=run_id)
-    if args.job == "image-replace":
-        return document_jobs.production_image_replace(spark, root, run_id=run_id)
+        return document_jobs.document_date_fill(spark, root, F.expr(args.where) if args.where else None, run_id)
+    if args.job in ("family-link", "image-replace"):
+        job = document_jobs.production_family_link if args.job == "family-link" else document_jobs.production_image_replace
+        targets = families.chosen_productions(spark, args.productions) if args.productions else None
+        return job(spark, root, targets, run_id)
     return ingest.tenant_ingest_job(spark, root)
 
 

@@ -9,9 +9,12 @@ attachments get the family key as parent Bates. All grouping is by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseledger.functions.joins import broadcast_if_small
 from caseledger.functions.lists import sorted_join
 from caseledger.functions.text import blank_to_null, fold, same_text
 from caseledger.sources.tables import Tables
@@ -76,11 +79,16 @@ def latest_productions(artifacts: DataFrame) -> DataFrame:
     )
 
 
+def chosen_productions(spark: SparkSession, productions: Iterable[tuple[int, int]]) -> DataFrame:
+    """Targets named by workspace and production id."""
+    return spark.createDataFrame(list(productions), "workspace_id bigint, production_id bigint")
+
+
 def produced_files(doc_files: DataFrame, targets: DataFrame) -> DataFrame:
-    """Files in their workspace's target production."""
-    return doc_files.filter(F.col("production_id").isNotNull()).join(
-        targets.select("workspace_id", "production_id"), ["workspace_id", "production_id"], "left_semi"
-    )
+    """Files in their workspace's target production. Targets are about one row per workspace, so the files
+    usually stay where they are: one production may hold most of them."""
+    small = broadcast_if_small(targets.select("workspace_id", "production_id"))
+    return doc_files.filter(F.col("production_id").isNotNull()).join(small, ["workspace_id", "production_id"], "left_semi")
 
 
 def production_documents(docs: DataFrame, doc_files: DataFrame, targets: DataFrame) -> DataFrame:
@@ -138,18 +146,17 @@ def with_family_links(
     roles = family_roles(production_documents(docs, doc_files, targets)).withColumn(
         "_family", fold("family_key")
     )
-    # Every produced document gets its family's list from a window over the family, one
-    # exchange; a document without a family key is its own partition.
-    per_family = Window.partitionBy(
-        "workspace_id", "_family", F.when(F.col("_family").isNull(), F.col("artifact_id"))
-    )
+    # One list per family, joined back. A document without a family key is a key of its own, so that
+    # such documents don't meet in one task.
     attachments = F.when(F.col("role") == "A", F.col("begin_bates"))
-    linked = roles.withColumn(
-        "children",
-        F.when(
-            F.col("_family").isNotNull(), sorted_join(attachments, ";", per_family, legacy_format)
-        ),
+    lists = (
+        roles.filter(F.col("_family").isNotNull())
+        .groupBy(F.col("workspace_id").alias("_workspace"), F.col("_family").alias("_listed"))
+        .agg(sorted_join(attachments, ";", legacy=legacy_format).alias("children"))
     )
+    alone = F.when(F.col("_family").isNull(), F.col("artifact_id"))
+    same_family = (F.col("workspace_id") == F.col("_workspace")) & F.col("_family").eqNullSafe(F.col("_listed")) & alone.eqNullSafe(F.lit(None).cast("bigint"))
+    linked = roles.join(lists, same_family, "left")
     is_parent = F.col("role") == "P"
     has_list = F.col("children").isNotNull()
     if keep_stale:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseledger import config
+from caseledger.functions.joins import broadcast_if_small
 from caseledger.functions.text import fold, fold_value
 from caseledger.functions.xml import first_production_id
 from caseledger.operators.families import latest_productions
@@ -62,7 +63,7 @@ def production_images(
         doc_files.filter(
             (F.col("file_type") == PRODUCTION_IMAGE_TYPE) & F.col("production_id").isNotNull()
         )
-        .join(targets.select("workspace_id", "production_id"), ["workspace_id", "production_id"], "left_semi")
+        .join(broadcast_if_small(targets.select("workspace_id", "production_id")), ["workspace_id", "production_id"], "left_semi")
         .join(tagged, ["workspace_id", "document_id"], "left_semi")
     )
     matching = candidates.filter(first_production_id("details") == F.col("production_id"))
