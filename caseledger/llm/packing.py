@@ -20,7 +20,9 @@ from tokenizers import Tokenizer
 from caseledger.llm.batches import bounded, file_bytes, fresh_folder, read_table
 
 #: Bytes that a task may remember words in; beyond that it starts afresh.
-REMEMBERED = 64 << 20
+REMEMBERED = 96 << 20
+#: Marks for words met before (a power of two); only those are remembered when they come again.
+MARKED = 1 << 22
 #: Longer words are encoded each time, and so are whole texts in scripts without spaces.
 LONGEST_KEPT = 64
 #: After a letter, any of these begins a new pre-token.
@@ -49,9 +51,13 @@ class WordIds(dict):
         self.clear()
         self.unspaced: dict[str, bytes] = {"\n": self.encode("\n")}
         self.held = 0
+        self.met = bytearray(MARKED)
 
     def keep(self, known: dict[str, bytes], word: str, ids: bytes) -> bytes:
-        if len(word) <= LONGEST_KEPT:
+        place = hash(word) & MARKED - 1
+        if not self.met[place]:
+            self.met[place] = 1
+        elif len(word) <= LONGEST_KEPT:
             known[word] = ids
             self.held += 200 + 2 * len(word) + len(ids)  # two objects and their place in the table
         return ids

@@ -40,7 +40,7 @@ def test_little_is_remembered_of_texts_without_spaces(known):
     for number in range(500):
         known.of_text(f"{number}日本語" * 300)
     assert len(known) < 5 and known.held < 1000
-    for number in range(2000):
+    for number in [*range(2000)] * 2:
         known.of_text(f"a word{number} again")
     assert len(known) > 1000
     known.forget()
