@@ -47,7 +47,7 @@ WITH marked AS (
          CASE WHEN ts <= lag(ts) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
   FROM audit_records WINDOW w AS (PARTITION BY workspace_id, user_id ORDER BY ts)),
 numbered AS (
-  SELECT *, sum(starts) OVER (PARTITION BY workspace_id, user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+  SELECT *, sum(starts) OVER (PARTITION BY workspace_id, user_id ORDER BY ts) AS session FROM marked)
 SELECT n.workspace_id, user_id, min(ts) AS started_at, max(ts) AS ended_at,
        (epoch_us(max(ts)) - epoch_us(min(ts))) / 60e6 AS minutes,
        count(DISTINCT record_id) AS records, count(DISTINCT d.artifact_id) AS documents

@@ -1,13 +1,17 @@
 """Worked examples of jobs that follow values through time or along numbers."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from caseledger.operators import bates_overlaps, tag_restore
+from caseledger.operators.differences import table_differences
+from caseledger.operators.returning import returning_users_job
 from caseledger.operators.sessions import review_sessions
 from caseledger.operators.storage_time import storage_gb_days
+from caseledger.operators.term_cover import fewest_terms
 from caseledger.sources.tables import Tables
 from tests.builders import nov, table
 
@@ -62,3 +66,56 @@ def test_tags_stand_as_restored_to_each_production(spark, sf001):
         expected = {(r.object_id, r.choice_id) for r in links.filter("choice_id <> 0").join(files, "object_id", "left_semi").collect()}
         rows = got.filter(here & (F.col("production_id") == production.production_id)).collect()
         assert {(r.artifact_id, r.choice_id) for r in rows} == expected and len(rows) == len(expected)
+
+
+def plain_cover(hits):
+    """Greedy choice of terms for one report, from (term, document) pairs."""
+    left, every, rows = {}, {d for _, d in hits}, []
+    for term, document in hits:
+        left.setdefault(term, set()).add(document)
+    covered = set()
+    while len(covered) * 20 < len(every) * 19:
+        term = min(left, key=lambda t: (-len(left[t] - covered), t))
+        rows.append((len(rows) + 1, term, len(left[term] - covered), len(left[term] | covered)))
+        covered |= left[term]
+    return rows
+
+
+def test_fewest_terms_are_chosen_greedily(spark, tmp_path):
+    deal = random.Random(3)
+    reports = {(1, 5): [(1, "a"), (1, "b"), (1, "c"), (2, "c"), (2, "d"), (3, "d"), (3, "d")], (2, 5): [(9, "a")]}
+    for report in (6, 7, 8):
+        reports[1, report] = [(deal.randrange(12), f"d{deal.randrange(70)}") for _ in range(150)]
+    rows = [(w, r, t, f"term {t}", deal.choice([d, d.upper() + " "])) for (w, r), hits in reports.items() for t, d in hits]
+    hits = spark.createDataFrame(rows, "workspace_id long, report_id long, term_id long, term string, control_number string")
+    got = fewest_terms(hits, str(tmp_path / "run")).orderBy("position").collect()
+    for (workspace, report), pairs in reports.items():
+        own = [(r.position, r.term_id, r.new_documents, r.covered_documents) for r in got if (r.workspace_id, r.report_id) == (workspace, report)]
+        assert own == plain_cover(pairs)
+    assert all(r.term == f"term {r.term_id}" for r in got)
+    assert fewest_terms(hits.limit(0), str(tmp_path / "empty")).count() == 0
+
+
+def test_returning_users_within_five_percent(spark, sf001):
+    months = {}
+    for r in Tables(spark, sf001).audit_records.select("workspace_id", "user_id", F.month("ts").alias("month")).distinct().collect():
+        months.setdefault(r.workspace_id, {}).setdefault(r.month, set()).add(r.user_id)
+    got = {r.workspace_id: r for r in returning_users_job(spark, sf001).collect()}
+    assert set(got) == {w for w, active in months.items() if set(active) & {10, 11, 12}}
+    for workspace, row in got.items():
+        october, november, december = (months[workspace].get(m, set()) for m in (10, 11, 12))
+        every = october | november | december
+        exact = len(every), len((october & december) - november), len(october - november - december)
+        assert all(abs(a - b) <= 0.05 * len(every) for a, b in zip((row.approx_users, row.approx_returning, row.approx_lapsed), exact))
+
+
+def test_differences_of_two_tables(spark):
+    schema = "k long, a string, b int"
+    source = [(1, "x", 1), (2, None, 1), (2, None, 1), (3, "x", None), (4, "x", 1), (5, "x", 1), (5, "y", 1), (6, "x", 1), (None, "x", 1)]
+    landed = [(1, "x", 1), (2, None, 1), (3, "x", 1), (4, "x", 1), (4, "x", 1), (5, "y", 1), (5, "x", 1), (7, "x", 1), (None, "y", 1)]
+    a, b = spark.createDataFrame(source, schema), spark.createDataFrame(landed, schema).select("b", "a", "k")
+    assert sorted(map(tuple, table_differences(a, b, ["k"]).collect()), key=str) == [
+        (2, "repeated", 2, 1), (3, "changed", 1, 1), (4, "repeated", 1, 2), (6, "missing", 1, 0), (7, "extra", 0, 1), (None, "changed", 1, 1)]
+    assert table_differences(a, a, ["k"]).count() == 0
+    with pytest.raises(ValueError):
+        table_differences(a, b.drop("b"), ["k"])
