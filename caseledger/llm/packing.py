@@ -7,12 +7,15 @@ trainer draws whole batches, nothing is padded and no sequence crosses documents
 
 from __future__ import annotations
 
+import json
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,6 +34,27 @@ MARKS = ",.;:!?"
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
+#: Words that are one pre-token with the space before them, in any version of Unicode.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+
+def _merge_ranks(tokenizer: bytes) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if the tokenizer is a byte-level BPE whose ids rise in the order of its merges."""
+    described = json.loads(tokenizer)
+    model = described["model"]
+    pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model.get("merges") or []]
+    ids = [model["vocab"].get("".join(pair), -1) for pair in pairs]
+    if not ids or described.get("normalizer") or model.get("dropout") or ids != sorted(set(ids)) or ids[0] < 0:
+        return None
+    # Bytes are written as characters: printable ones as themselves, the others as those from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    written = {chr(byte): byte for byte in printable}
+    written |= {chr(256 + n): byte for n, byte in enumerate(sorted({*range(256)} - {*printable}))}
+    if not written.keys() <= model["vocab"].keys():
+        return None
+    return {bytes(written[c] for c in token): model["vocab"][token] for token in [*written, *map("".join, pairs)]}
+
+
 class Irregular(Exception):
     """White space that is more than one space between two words."""
 
@@ -45,6 +69,8 @@ class WordIds(dict):
         self.library = Tokenizer.from_buffer(tokenizer)
         self.library.no_truncation()
         self.library.no_padding()
+        ranks = _merge_ranks(tokenizer)
+        self.merger = ranks and tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.forget()
 
     def forget(self) -> None:
@@ -75,9 +101,15 @@ class WordIds(dict):
         if stem != word and stem[-1:].isalpha():
             ids = self[stem] + self.without_space(word[len(stem) :])
         else:
-            ids = self.encode(f" {word}")
+            ids = self.encode_word(word)
         return self.keep(self, word, ids)
 
+    def encode_word(self, word: str) -> bytes:
+        """Ids of a word and the space before it. Plain words go to a faster library with the same merges."""
+        if self.merger and LATIN.fullmatch(word):
+            return array("I", self.merger.encode_ordinary(f" {word}")).tobytes()
+        return self.encode(f" {word}")
+
     def without_space(self, word: str) -> bytes:
         if (ids := self.unspaced.get(word)) is None:
             stem = word.rstrip(MARKS)
