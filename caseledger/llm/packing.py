@@ -34,8 +34,8 @@ MARKS = ",.;:!?"
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
-#: Words that are one pre-token with the space before them, in any version of Unicode.
-LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: Words that are one pre-token, with a space before them or without, in any version of Unicode.
+LATIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def _merge_ranks(tokenizer: bytes) -> dict[bytes, int] | None:
@@ -101,21 +101,21 @@ class WordIds(dict):
         if stem != word and stem[-1:].isalpha():
             ids = self[stem] + self.without_space(word[len(stem) :])
         else:
-            ids = self.encode_word(word)
+            ids = self.encode_word(f" {word}")
         return self.keep(self, word, ids)
 
-    def encode_word(self, word: str) -> bytes:
-        """Ids of a word and the space before it. Plain words go to a faster library with the same merges."""
-        if self.merger and LATIN.fullmatch(word):
-            return array("I", self.merger.encode_ordinary(f" {word}")).tobytes()
-        return self.encode(f" {word}")
+    def encode_word(self, text: str) -> bytes:
+        """Ids of one word. Plain words go to a faster library with the same merges."""
+        if self.merger and LATIN.fullmatch(text):
+            return array("I", self.merger.encode_ordinary(text)).tobytes()
+        return self.encode(text)
 
     def without_space(self, word: str) -> bytes:
         if (ids := self.unspaced.get(word)) is None:
             stem = word.rstrip(MARKS)
             if stem != word and stem[-1:].isalpha():
                 return self.without_space(stem) + self.without_space(word[len(stem) :])
-            ids = self.keep(self.unspaced, word, self.encode(word))
+            ids = self.keep(self.unspaced, word, self.encode_word(word))
         return ids
 
     def of_text(self, text: str) -> bytes:
@@ -126,11 +126,11 @@ class WordIds(dict):
         try:
             if not first or first[-1].isspace():
                 raise Irregular
-            return b"".join([self.encode(first), *map(self.__getitem__, words)])
+            return b"".join([self.encode_word(first), *map(self.__getitem__, words)])
         except Irregular:
             first, *words = BETWEEN_WORDS.split(text)
             regular = lambda word: word and not word[0].isspace() and not word[-1].isspace()
-            return b"".join([self.encode(first), *(self[w] if regular(w) else self.encode(f" {w}") for w in words)])
+            return b"".join([self.encode_word(first), *(self[w] if regular(w) else self.encode(f" {w}") for w in words)])
 
 
 @lru_cache(maxsize=1)
