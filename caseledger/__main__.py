@@ -37,19 +37,20 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True)
     for name in ("monthly-billing", "backfill", "registry-refresh", "workspace-delete",
                  "workspace-archive", "management-sync", "date-fill", "family-link",
-                 "image-replace", "land-audit"):
+                 "image-replace", "production-build", "production-delivery", "land-audit"):
         job = jobs.add_parser(name)
         job.add_argument("--root", required=True, help="folder holding <table>.parquet")
         job.add_argument("--run-id", default=None, help="name of this run's output folder")
         if name in ("monthly-billing", "workspace-delete", "workspace-archive"):
             job.add_argument("--month", default=config.DEFAULT_MONTH)
+        if name in ("monthly-billing", "registry-refresh", "workspace-delete", "workspace-archive"):
             job.add_argument("--after", help="published run to go on with, such as monthly_billing/november")
         if name in ("workspace-delete", "workspace-archive"):
             job.add_argument("--ids", nargs="+", type=int, help="workspaces; by default those that the catalog calls for")
             job.add_argument("--end-date", help="date to stamp; by default the month's last day")
         if name == "backfill":
             job.add_argument("--months", nargs="+", default=list(config.DEFAULT_BACKFILL_MONTHS))
-        if name in ("family-link", "image-replace"):
+        if name in ("family-link", "image-replace", "production-delivery"):
             job.add_argument("--productions", nargs="+", type=_production, metavar="WORKSPACE:PRODUCTION",
                              help="by default each workspace's latest production")
         if name == "date-fill":
@@ -65,7 +66,7 @@ def run(spark: SparkSession, args: argparse.Namespace):
     if args.job == "backfill":
         return billing_run.billing_backfill(spark, root, args.months, run_id)
     if args.job == "registry-refresh":
-        return billing_run.registry_refresh(spark, root, run_id)
+        return billing_run.registry_refresh(spark, root, run_id, args.after)
     if args.job in ("workspace-delete", "workspace-archive"):
         job = billing_run.workspace_delete if args.job == "workspace-delete" else billing_run.workspace_archive
         ids = args.ids and spark.createDataFrame([(i,) for i in args.ids], "workspace_id bigint")
@@ -74,8 +75,11 @@ def run(spark: SparkSession, args: argparse.Namespace):
         return management_run.run_management_sync(spark, root, run_id)
     if args.job == "date-fill":
         return document_jobs.document_date_fill(spark, root, F.expr(args.where) if args.where else None, run_id)
-    if args.job in ("family-link", "image-replace"):
-        job = document_jobs.production_family_link if args.job == "family-link" else document_jobs.production_image_replace
+    if args.job == "production-build":
+        return document_jobs.production_build(spark, root, run_id)
+    if args.job in ("family-link", "image-replace", "production-delivery"):
+        job = {"family-link": document_jobs.production_family_link, "image-replace": document_jobs.production_image_replace,
+               "production-delivery": document_jobs.production_delivery}[args.job]
         targets = families.chosen_productions(spark, args.productions) if args.productions else None
         return job(spark, root, targets, run_id)
     return ingest.tenant_ingest_job(spark, root)

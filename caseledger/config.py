@@ -54,6 +54,17 @@ DELETED_STATUS = "Deleted"
 IMAGE_TAG_CHOICE_TYPE = "Image Replacement"
 IMAGE_TAG_CHOICE = "Replace Images"
 
+# Choice types and choices that put a document into a production, and withhold it there.
+RESPONSIVE_TAG = ("Responsiveness", "Responsive")
+PRIVILEGED_TAG = ("Privilege", "Privileged")
+
+# What Bates numbers of new productions begin with, and the volume that their load files name.
+BATES_PREFIX = "PROD"
+DELIVERY_VOLUME = "VOL001"
+
+# Days without any activity after which a workspace counts as inactive.
+INACTIVE_DAYS = 30
+
 # Share under which replacement production images are stored.
 REPLACEMENT_IMAGE_ROOT = "\\\\images.store.example\\Replacement"
 

@@ -1,5 +1,5 @@
-"""Document jobs that change stored documents and files: date fill, family links and
-production image replacement.
+"""Document jobs that change stored documents and files or deliver them: date fill, family links,
+production image replacement, and building and delivering productions.
 
 Each writes what it is about to change first (a backup or a staging table), then the
 next version of the table with only its own columns changed, and returns the changed
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.operators import dates, families, images
+from caseledger.operators import dates, families, images, productions
 from caseledger.sources.sinks import job_dir, new_run_id, publish_table
 from caseledger.sources.tables import Tables, schema_of
 
@@ -58,3 +58,36 @@ def production_image_replace(
     publish_table(images.apply_image_locations(t.doc_files, staged), f"{folder}/doc_files", mode="errorifexists")
     written = spark.read.schema(schema_of("doc_files")).parquet(f"{folder}/doc_files")
     return written.select("workspace_id", "file_id", "guid", "location")
+
+
+def production_build(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Assemble every workspace's next production and write the next docs with only its Bates columns changed."""
+    t = Tables(spark, root)
+    folder = job_dir(spark, "production_build", run_id)
+    production = productions.numbered_production(t.docs, t.choice_links, t.artifacts, f"{folder}/ordered_documents")
+    publish_table(production, f"{folder}/production")
+    written = spark.read.schema(production.schema).parquet(f"{folder}/production")
+    publish_table(productions.with_bates_numbers(t.docs, written), f"{folder}/docs")
+    return written
+
+
+def production_delivery(
+    spark: SparkSession, root: str, targets: DataFrame | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Write two load files per production and return the lines of the first: ``images`` has a line for each page,
+    ``documents`` each document's data as CSV, both in order of delivery.
+
+    One task writes a production's file from start to end, as it must be a single one; its lines are sorted on disk."""
+    t = Tables(spark, root)
+    targets = families.latest_productions(t.artifacts) if targets is None else targets
+    folder, production = job_dir(spark, "production_delivery", run_id), ["workspace_id", "production_id"]
+    lines = productions.delivery_lines(t.docs, t.doc_files, targets, f"{folder}/ordered_pages")
+    publish_table(lines, f"{folder}/lines")
+    written = spark.read.schema(lines.schema).parquet(f"{folder}/lines")
+
+    def in_order(rows: DataFrame):
+        return rows.repartition(*production).sortWithinPartitions(*production, "line_number").drop("line_number").write.partitionBy(*production)
+
+    in_order(written.select(*production, "line_number", "line")).text(f"{folder}/images")
+    in_order(productions.delivered_documents(t.docs, written)).option("header", True).option("escape", '"').csv(f"{folder}/documents")
+    return written.select(*production, "line_number", "file_id", "line")
