@@ -9,7 +9,7 @@ another gives way to it, and of two that merely overlap the earlier rule wins.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -165,6 +165,18 @@ SPDX = {
     "psf-2": "psf 2 0", "sspl-1": "sspl 1 0", "unlicense": "unlicense", "upl-1": "upl 1 0", "vim": "vim", "wtfpl": "wtfpl", "zlib": "zlib",
 }
 
+#: Sentences that only a license's own text has: label, a word that every form of the sentence holds, and the sentence.
+TEXTS = [
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsl-1", "hereby", "permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy of the software"),
+    ("isc", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse", "contributors may be used to endorse or promote products derived from this software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "warranty", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("wtfpl", "verbatim", "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed"),
+]
+
 #: How texts refer to a license, the surest first: how sure each way is, and what must follow one of ``NAMES`` there.
 MENTIONS = {
     "(?:licensed|released|distributed|published|available|provided) under(?: the)?(?: terms of)?(?: the| an?)? {}": (0.95, "(?: licen[sc]e)?"),
@@ -174,7 +186,10 @@ MENTIONS = {
 }
 
 #: A text without any of these isn't examined further.
-GATE = ("licen", "spdx", " under ", " subject ", " governed ", " cc ", "gpl")
+GATE = ("licen", "spdx", " under ", " subject ", " governed ", " cc ", "gpl", " hereby ", " redistribution ", " endorse ", " unencumbered ", " warranty ")
+
+#: Items in a stretch of a walk through an array.
+STRETCH = 256
 
 
 class Rule(NamedTuple):
@@ -190,9 +205,10 @@ def expression(phrase: str) -> str:
 
 
 def default_rules() -> list[Rule]:
-    """Rules in order of priority: the certain phrases, then SPDX identifiers, then each kind of mention of each name."""
+    """Rules in order of priority: the certain phrases, then SPDX identifiers, licenses' own texts, and each kind of mention of each name."""
     rules = [Rule(label, phrase.split()[0], phrase, 1.0) for phrase, label in PHRASES.items()]
     rules += [Rule(label, words.split()[0], f"spdx license identifier {words}", 1.0) for label, words in SPDX.items()]
+    rules += [Rule(label, keyword, sentence, 1.0) for label, keyword, sentence in TEXTS]
     for mention, (confidence, ending) in MENTIONS.items():
         rules += [Rule(label, keyword, mention.format(name), confidence) for label, keyword, name in TITLES]
         rules += [Rule(label, keyword, mention.format(name + ending), confidence) for label, keyword, name in NAMES]
@@ -210,6 +226,22 @@ def word_count(reduced: Column) -> Column:
     return ((F.octet_length(reduced) - F.octet_length(F.replace(reduced, F.lit(" "), F.lit("")))) / 2).cast("long")
 
 
+def walk(items: Column, none: Column, first: Column, step: Callable[[Column, Column], Column], finish: Callable[[Column], Column]) -> Column:
+    """``finish`` of what ``step`` makes of a state and each item in turn. A state is what was ``kept``, ``none`` at first,
+    and ``last``, any value. Lists grow in stretches, as adding to one copies it."""
+    begun = lambda last: F.struct(none.alias("kept"), last.alias("last"))
+
+    def through(all_items: Column) -> Column:
+        stretches = F.transform(F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), F.lit(STRETCH)), lambda at: F.slice(all_items, at, STRETCH))
+        joined = lambda state, stretch: F.aggregate(
+            stretch, begun(state["last"]), step, lambda part: F.struct(F.array_append(state["kept"], part["kept"]).alias("kept"), part["last"].alias("last")))
+        flat = lambda state: finish(F.struct(F.flatten(state["kept"]).alias("kept"), state["last"].alias("last")))
+        return F.aggregate(stretches, F.struct(F.array(none).alias("kept"), first.alias("last")), joined, flat)
+
+    # As a lambda's argument the array is computed once.
+    return F.get(F.transform(F.array(items), through), F.lit(0))
+
+
 def places(reduced: Column, rules: Column) -> Column:
     """Every match of every rule (label, priority, pattern, confidence), in words from 0."""
 
@@ -219,11 +251,12 @@ def places(reduced: Column, rules: Column) -> Column:
         none = F.array().cast("array<struct<start:bigint,end:bigint>>")
 
         def advance(state: Column, step: Column) -> Column:
-            start = state.at + step["skip"]
+            start = state["last"] + step["skip"]
             place = F.struct(start.alias("start"), (start + step["take"]).alias("end"))
-            return F.struct((start + F.coalesce(step["take"], F.lit(0))).alias("at"), F.when(step["take"].isNull(), state.places).otherwise(F.array_append(state.places, place)).alias("places"))
+            kept = F.when(step["take"].isNull(), state["kept"]).otherwise(F.array_append(state["kept"], place))
+            return F.struct(kept.alias("kept"), (start + F.coalesce(step["take"], F.lit(0))).alias("last"))
 
-        spans = F.aggregate(steps, F.struct(F.lit(0).cast("long").alias("at"), none.alias("places")), advance, lambda state: state.places)
+        spans = walk(steps, none, F.lit(0).cast("long"), advance, lambda state: state["kept"])
         return F.transform(spans, lambda s: F.struct(s.start.alias("start"), (-s.end).alias("back"), rule.priority.alias("priority"), rule.label.alias("label"), rule.confidence.alias("confidence")))
 
     return F.flatten(F.transform(rules, matches))
@@ -232,18 +265,15 @@ def places(reduced: Column, rules: Column) -> Column:
 def suppress(found: Column) -> Column:
     """Detections left after containment and priority are settled, in order of their start."""
     kind = "struct<start:bigint,back:bigint,priority:int,label:string,confidence:double>"
-    start = F.struct(F.array().cast(f"array<{kind}>").alias("kept"), F.lit(None).cast(kind).alias("last"))
-    settled = lambda state: F.when(state.last.isNull(), state.kept).otherwise(F.array_append(state.kept, state.last))
+    settled = lambda state: F.when(state["last"].isNull(), state["kept"]).otherwise(F.array_append(state["kept"], state["last"]))
 
     def step(state: Column, new: Column) -> Column:
-        apart = state.last.isNull() | (new.start >= -state.last.back)
-        wins = (new.back < state.last.back) & (new.priority < state.last.priority)
-        return F.struct(
-            F.when(apart, settled(state)).otherwise(state.kept).alias("kept"),
-            F.when(apart | wins, new).otherwise(state.last).alias("last"),
-        )
-
-    return F.aggregate(F.array_sort(found), start, step, settled)
+        last = state["last"]
+        apart = last.isNull() | (new.start >= -last.back)
+        wins = (new.back < last.back) & (new.priority < last.priority)
+        return F.struct(F.when(apart, settled(state)).otherwise(state["kept"]).alias("kept"), F.when(apart | wins, new).otherwise(last).alias("last"))
+
+    return walk(F.array_sort(found), F.array().cast(f"array<{kind}>"), F.lit(None).cast(kind), step, settled)
 
 
 def _rule_table(rules: Sequence[Rule]) -> Column:

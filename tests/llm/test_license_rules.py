@@ -1,9 +1,12 @@
 """Every license rule finds a sentence as people write it, and no prefilter stands in its way."""
 
+import random
 import re
+import time
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseledger.llm import licenses
 
@@ -96,6 +99,17 @@ SPDX = """0BSD AFL-3.0 AGPL-3.0-only Apache-1.1 Apache-2.0 Artistic-2.0 Beerware
 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-4.0 CC-BY-ND-4.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 CECILL-2.1 CPL-1.0 ECL-2.0 EPL-1.0
 EPL-2.0 EUPL-1.2 GFDL-1.3-or-later GPL-2.0-or-later GPL-3.0-only ISC LGPL-2.1 LGPL-3.0-or-later MIT MPL-1.1 MPL-2.0 MS-PL MS-RL NCSA
 ODbL-1.0 OFL-1.1 OpenSSL OSL-3.0 PostgreSQL PSF-2.0 SSPL-1.0 Unlicense UPL-1.0 Vim WTFPL Zlib""".split()
+#: Beginnings of licenses' own texts.
+TEXTS = [
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("bsl-1", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"),
+    ("bsd-3-clause", "nor the names of its contributors may be used to endorse or promote products derived from this software"),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable"),
+    ("wtfpl", "Everyone is permitted to copy and distribute verbatim or modified copies of this license document, and changing it is allowed"),
+]
 FRAMES = ["This work is released under the terms of the {}.", "Use it under the {}.", "Copies are subject to the {}.", "See the {} for details."]
 
 
@@ -104,7 +118,7 @@ def sentences() -> list[tuple[str, str]]:
     found = [(label, f"SPDX-License-Identifier: {name}") for label, name in zip(licenses.SPDX, SPDX, strict=True)]
     found += [(label, frame.format(name)) for frame in FRAMES for label, names in TITLES.items() for name in names]
     found += [(label, frame.format(f"{name} license")) for frame in FRAMES for label, names in NAMES.items() for name in names]
-    return found + [("mit", "Under the MIT License."), ("apache-2", "Apache License, Version 2"), ("cc-by-nc", "CC BY-NC")]
+    return found + TEXTS + [("mit", "Under the MIT License."), ("apache-2", "Apache License, Version 2"), ("cc-by-nc", "CC BY-NC")]
 
 
 def reduced(text: str) -> str:
@@ -150,3 +164,40 @@ def test_each_form_of_a_name_passes_the_prefilters(table, ending):
         for form in forms(re._parser.parse(name)):
             assert f" {keyword} " in f" {form} ", (keyword, form)
             assert any(sign in f" {form}{ending} " for sign in licenses.GATE), form
+
+
+def plain_scan(text: str, rules: list[licenses.Rule]) -> list[tuple[str, int, int]]:
+    """Label, start and end of the detections in a text, found rule by rule and settled from left to right."""
+    words, found, kept = reduced(text), [], []
+    for priority, rule in enumerate(rules):
+        for match in re.finditer(licenses.expression(rule.pattern), words) if f" {rule.keyword} " in words else ():
+            start = len(words[: match.start()].split())
+            found.append((start, -start - len(match[0].split()), priority, rule.label))
+    for new in sorted(found):
+        if not kept or new[0] >= -kept[-1][1]:
+            kept.append(new)
+        elif new[1] < kept[-1][1] and new[2] < kept[-1][2]:
+            kept[-1] = new
+    return [(label, start, -back) for start, back, _, label in kept]
+
+
+def test_many_mentions_equal_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "STRETCH", 8)
+    deal, parts = random.Random(5), [text for _, text in sentences()] + ["under the", "license", "gpl", "words between"]
+    texts = [" ".join(deal.choices(parts, k=n)) for n in (1, 2, 7, 8, 9, 40, 120) for _ in range(4)] + ["", "license"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: [(d.label, d.start, -d.back) for d in r.detections] for r in licenses.scan_licenses(docs, ["doc_id"]).collect()}
+    rules = licenses.default_rules()
+    assert [got[i] for i in range(len(texts))] == [plain_scan(text, rules) for text in texts]
+
+
+def test_time_grows_with_the_mentions(spark):
+    def seconds(mentions: int) -> float:
+        docs = spark.createDataFrame([(1, "Released under the MIT license. " * mentions)], "doc_id long, text string")
+        start = time.monotonic()
+        row = licenses.scan_licenses(docs, ["doc_id"]).select(F.size("phrases"), F.size("detections")).first()
+        assert tuple(row) == (mentions, mentions)
+        return time.monotonic() - start
+
+    seconds(10)
+    assert seconds(20_000) < 20
