@@ -57,7 +57,9 @@ def shuffle_into_shards(
         return kept.append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(slot, pa.int64()))
 
     schema = StructType([StructField(f.name, f.dataType) for f in docs.schema]).add("shard", "integer").add("slot", "long")
-    scattered = docs.withColumn("_bucket", bucket).join(sizes, "_bucket")
+    # One task for each bucket or so, however large the corpus is.
+    tasks = max(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    scattered = docs.withColumn("_bucket", bucket).repartition(tasks, "_bucket").join(sizes, "_bucket")
     return scattered.groupBy("_bucket").applyInArrow(shuffle, schema)
 
 
